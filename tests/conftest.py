@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[4]", app="tidewire-tests", shuffle_partitions=8,
         extra={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-               "spark.driver.memory": "4g"})
+               })
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
