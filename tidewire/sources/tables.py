@@ -11,9 +11,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A Parquet file with a single row group is read by one task however many
+    cores there are, which leaves regex, parsing and model scoring on one
+    core. Large tables already split into many row groups, so this is a
+    no-op at scale; only small inputs pay the (small) extra exchange.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema (no inference, pruned scans)."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    """Read one table with its declared schema (no inference, pruned scans), spread over the cores."""
+    return spread(spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name)))
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
