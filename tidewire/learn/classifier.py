@@ -69,7 +69,7 @@ def _head(head: str, n_labels: int, vector_size: int):
     if head in ("naive_bayes", "naive_bayes_raw"):
         return NaiveBayes(modelType="multinomial", smoothing=1.0, **common)
     if head == "logistic":
-        return LogisticRegression(maxIter=30, regParam=0.001, elasticNetParam=0.0, family="multinomial", **common)
+        return LogisticRegression(maxIter=15, regParam=0.001, elasticNetParam=0.0, family="multinomial", **common)
     if head == "perceptron":
         return MultilayerPerceptronClassifier(layers=[vector_size, 64, n_labels], maxIter=200, seed=7,
                                               stepSize=0.03, **common)

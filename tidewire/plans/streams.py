@@ -9,6 +9,8 @@ idempotent per micro-batch.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,9 +87,11 @@ def stream_source_volume(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def _models(spark: SparkSession, tables_dir: str, out: str):
-    return (train_sentiment(spark, tables_dir, f"{out}/sentiment").model,
-            train_bias(spark, tables_dir, f"{out}/bias").model,
-            train_category(spark, tables_dir, f"{out}/category").model)
+    """Fit the sentiment, bias and topic models; their Spark jobs are submitted concurrently."""
+    trainers = {"sentiment": train_sentiment, "bias": train_bias, "category": train_category}
+    with ThreadPoolExecutor(max_workers=len(trainers)) as pool:
+        futures = {name: pool.submit(fit, spark, tables_dir, f"{out}/{name}") for name, fit in trainers.items()}
+        return tuple(futures[name].result().model for name in trainers)
 
 
 def stream_label_headlines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
