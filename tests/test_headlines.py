@@ -69,3 +69,9 @@ def test_approx_distinct_within_error(spark, mid_dir):
 def test_dedupe_is_idempotent(spark, mid_dir):
     first = H.first_headlines(spark, mid_dir)
     assert first.groupBy("source", "text").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_callers_extractor(spark):
+    df = spark.createDataFrame([("alpha beta alpha",)], "text string")
+    got = extract_entities(df, extractor=lambda c: F.split(c, " ")).first().entities
+    assert got == ["alpha", "beta"]

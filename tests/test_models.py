@@ -65,3 +65,15 @@ def test_vectors_lookup_and_pool(spark):
     expected = np.mean([table[w] for w in ["rome", "hosts", "talks", "in", "rome"]], axis=0)
     assert np.allclose(pooled["Rome hosts talks in Rome"].vector, expected, atol=1e-6)
     assert pooled[""].n_tokens == 0 and pooled[None].n_tokens == 0
+
+
+def test_score_with_callers_model(spark):
+    from tidewire.learn.classifier import score_with
+
+    def make_predict_fn():
+        def predict(texts):
+            return np.array(["long" if len(t) > 5 else "short" for t in texts])
+        return predict
+
+    df = spark.createDataFrame([("tiny",), ("a longer text",), (None,)], "text string")
+    assert [r.prediction for r in score_with(df, make_predict_fn).collect()] == ["short", "long", "short"]

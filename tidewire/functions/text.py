@@ -53,15 +53,19 @@ def entities(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(_col(text), F.lit(ENTITY_PATTERN), 0))
 
 
-def entity_words(entity_list: Column) -> Column:
-    """Words of each entity: lower-cased, reduced to a-z, 0-9 and spaces, split.
+def normalize_entity_text(entity: Column) -> Column:
+    """Lower-case an entity and delete everything but a-z, 0-9 and spaces.
 
     Accented letters and punctuation are deleted, not replaced, so 'U.S.'
-    gives 'us' and 'Sao' loses its tilde letter. Empty pieces are dropped.
+    gives 'us' and 'Sao' loses its tilde letter.
     """
+    return F.regexp_replace(F.lower(entity), r"[^a-z0-9 ]", "")
+
+
+def entity_words(entity_list: Column) -> Column:
+    """Words of each entity: normalised, split on spaces, empty pieces dropped."""
     def words_of(e: Column) -> Column:
-        cleaned = F.regexp_replace(F.lower(e), r"[^a-z0-9 ]", "")
-        return F.filter(F.split(cleaned, " "), lambda w: w != "")
+        return F.filter(F.split(normalize_entity_text(e), " "), lambda w: w != "")
     return F.flatten(F.transform(entity_list, words_of))
 
 

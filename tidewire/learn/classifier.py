@@ -27,8 +27,10 @@ from pyspark.ml.feature import (
     StringIndexer,
     Word2Vec,
 )
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewire.functions.text import TOKEN_PATTERN
 
@@ -101,6 +103,18 @@ def score(model: PipelineModel, df: DataFrame, keep_tokens: bool = False) -> Dat
     return out.drop(*drop)
 
 
+def score_with(df: DataFrame, make_predict_fn, text_col: str = "text", out_col: str = "prediction",
+               batch_size: int = 256) -> DataFrame:
+    """Score with a caller's own model, loaded once per Python worker and fed Arrow batches.
+
+    ``make_predict_fn`` returns a function from a NumPy array of texts to a
+    NumPy array of labels, as ``pyspark.ml.functions.predict_batch_udf``
+    expects; null texts are scored as empty strings.
+    """
+    predict = predict_batch_udf(make_predict_fn, return_type=T.StringType(), batch_size=batch_size)
+    return df.withColumn(out_col, predict(F.coalesce(F.col(text_col), F.lit(""))))
+
+
 def labels_of(model: PipelineModel) -> list[str]:
     """The labels a fitted classifier can predict."""
     return list(model.stages[-1].getLabels())

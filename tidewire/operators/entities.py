@@ -8,15 +8,28 @@ one partial row per task, not one row per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions.text import entities, entity_words
 
+# An entity extractor maps a text column to an array<string> column of entities.
+Extractor = Callable[[Column], Column]
+
 
-def extract_entities(df: DataFrame, text_col: str = "text", out_col: str = "entities") -> DataFrame:
-    """Add the distinct entity mentions of each text, in order of first appearance."""
-    return df.withColumn(out_col, entities(text_col))
+def extract_entities(df: DataFrame, text_col: str = "text", out_col: str = "entities",
+                     extractor: Extractor | None = None) -> DataFrame:
+    """Add the distinct entity mentions of each text, in order of first appearance.
+
+    The default extractor is the capitalised-run pattern, a native
+    expression. A caller's own tagger can be passed as any function from a
+    text column to an array column, for example a ``pandas_udf`` that runs a
+    model over Arrow batches.
+    """
+    found = entities(text_col) if extractor is None else F.array_distinct(extractor(F.col(text_col)))
+    return df.withColumn(out_col, found)
 
 
 def explode_entity_words(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewire.operators.corpus import preview
 from tidewire.operators.wire import (
     dedupe_first,
     filter_valid_articles,
@@ -39,8 +40,7 @@ def article_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_articles(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` fetched articles by fetch id."""
-    return (articles(spark, tables_dir).select("fetch_id", "feed", "title", "url")
-            .orderBy("fetch_id").limit(n))
+    return preview(articles(spark, tables_dir).select("fetch_id", "feed", "title", "url"), n, ["fetch_id"])
 
 
 def collect_news_headlines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

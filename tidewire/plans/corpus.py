@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tidewire.functions.dates import parse_mixed_date
 from tidewire.functions.text import word_tokens
+from tidewire.operators.corpus import drop_incomplete_rows, filter_before_date, project_corpus
 from tidewire.operators.labels import build_label_dictionary, encode_labels, label_counts
 from tidewire.operators.ordering import seeded_order, with_split
 from tidewire.operators.wire import publish_records, to_wire_records
@@ -35,10 +36,9 @@ def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_corpus(corpus: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """Drop rows without a heading, parse dates, keep rows dated before the cutoff."""
-    return (corpus.filter(F.col("heading").isNotNull() & (F.col("heading") != ""))
-            .withColumn("date", parse_mixed_date("date"))
-            .filter(F.col("date") < F.lit(cutoff).cast("date"))
-            .select(*CORPUS_COLUMNS))
+    with_heading = drop_incomplete_rows(corpus, ["heading"]).filter(F.col("heading") != "")
+    dated = filter_before_date(with_heading.withColumn("date", parse_mixed_date("date")), "date", cutoff)
+    return project_corpus(dated, drop=["shard", "unnamed_0"]).select(*CORPUS_COLUMNS)
 
 
 def clean_article_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -129,10 +129,10 @@ def replay_corpus_headlines(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def bias_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Corpus rows usable for the bias model: heading and label present."""
-    return (shards(spark, tables_dir)
-            .filter(F.col("heading").isNotNull() & F.col("bias_rating").isNotNull())
-            .select(F.col("heading").alias("text"), F.col("bias_rating").alias("label")))
+    """Corpus rows usable for the bias model: heading and label present, renamed to text and label."""
+    complete = drop_incomplete_rows(shards(spark, tables_dir).select("heading", "bias_rating"),
+                                    ["heading", "bias_rating"])
+    return project_corpus(complete, rename={"heading": "text", "bias_rating": "label"})
 
 
 def sentiment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
