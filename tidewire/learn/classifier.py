@@ -2,14 +2,15 @@
 
 The fitted model is a ``PipelineModel`` of JVM transformers only: null text
 becomes empty, a regex tokenizer gives lower-case word tokens, bigrams are
-added, terms are hashed into a fixed-size count vector, a head predicts a
+added, terms seen in at least two training texts (at most ``num_features`` of
+them, the most frequent) become a count vector, a head predicts a
 label index and ``IndexToString`` turns it back into the label. It carries no
 label indexer, so it scores unlabelled frames, batch or streaming, and saves
 and loads as one directory.
 
 Heads:
-- ``naive_bayes`` (default): multinomial naive Bayes; one aggregation pass.
-- ``logistic``: multinomial logistic regression on TF-IDF features.
+- ``logistic`` (default): multinomial logistic regression on TF-IDF features.
+- ``naive_bayes``: multinomial naive Bayes on the same features; one aggregation pass.
 - ``perceptron``: a multilayer perceptron on averaged Word2Vec vectors.
 """
 
@@ -19,7 +20,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes
 from pyspark.ml.feature import (
     IDF,
-    HashingTF,
+    CountVectorizer,
     IndexToString,
     NGram,
     RegexTokenizer,
@@ -56,19 +57,16 @@ def feature_stages(text_col: str, head: str, num_features: int, max_tokens: int
     stages += [
         NGram(n=2, inputCol=TOKENS, outputCol="_bigrams"),
         SQLTransformer(statement=f"SELECT *, concat({TOKENS}, _bigrams) AS _terms FROM __THIS__"),
-        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features),
+        CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=num_features, minDF=2.0),
     ]
-    if head == "naive_bayes_raw":
-        stages.append(SQLTransformer(statement="SELECT *, _tf AS _features FROM __THIS__"))
-    else:
-        stages.append(IDF(inputCol="_tf", outputCol="_features", minDocFreq=2))
+    stages.append(IDF(inputCol="_tf", outputCol="_features", minDocFreq=2))
     return stages
 
 
 def _head(head: str, n_labels: int, vector_size: int):
     common = dict(featuresCol="_features", labelCol="_label_index", predictionCol="_pred_index",
                   probabilityCol="_probability", rawPredictionCol="_raw")
-    if head in ("naive_bayes", "naive_bayes_raw"):
+    if head == "naive_bayes":
         return NaiveBayes(modelType="multinomial", smoothing=1.0, **common)
     if head == "logistic":
         return LogisticRegression(maxIter=15, regParam=0.001, elasticNetParam=0.0, family="multinomial", **common)
@@ -79,11 +77,11 @@ def _head(head: str, n_labels: int, vector_size: int):
 
 
 def fit_text_classifier(train: DataFrame, text_col: str = "text", label_col: str = "label",
-                        prediction_col: str = "prediction", head: str = "naive_bayes",
+                        prediction_col: str = "prediction", head: str = "logistic",
                         num_features: int | None = None, max_tokens: int | None = None,
                         vector_size: int = 64) -> PipelineModel:
     """Fit on labelled rows (null labels are skipped); labels are indexed in code-point order."""
-    num_features = num_features or (1 << 16 if head == "logistic" else 1 << 18)
+    num_features = num_features or 1 << 18
     labelled = train.filter(F.col(label_col).isNotNull())
     indexer = StringIndexer(inputCol=label_col, outputCol="_label_index", stringOrderType="alphabetAsc").fit(labelled)
     features = Pipeline(stages=feature_stages(text_col, head, num_features, max_tokens, vector_size)).fit(labelled)
