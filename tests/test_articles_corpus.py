@@ -103,3 +103,22 @@ def test_unseen_label_fails(spark):
     rows = spark.createDataFrame([("a",), ("c",)], "label string")
     with pytest.raises(Exception):
         encode_labels(rows, build_label_dictionary(train)).collect()
+
+
+def test_split_ignores_partitioning(spark, mid_dir):
+    from tidewire.operators.ordering import with_split
+    rows = C.sentiment_rows(spark, mid_dir)
+    one = {(r.text, r.split) for r in with_split(rows.repartition(1), "text").collect()}
+    many = {(r.text, r.split) for r in with_split(rows.repartition(7, "label"), "text").collect()}
+    assert one == many
+    texts_by_split = {}
+    for text, split in one:
+        texts_by_split.setdefault(text, set()).add(split)
+    assert all(len(s) == 1 for s in texts_by_split.values())
+
+
+def test_collector_rerun_on_own_output(spark, mid_dir):
+    first = A.collect_news_headlines(spark, mid_dir)
+    again = dedupe_first(first, ["source", "text"], ["fetch_id"], ["fetch_id"])
+    assert sorted(tuple(r) for r in again.select("source", "text", "fetch_id").collect()) == \
+        sorted(tuple(r) for r in first.select("source", "text", "fetch_id").collect())
