@@ -122,3 +122,20 @@ def test_collector_rerun_on_own_output(spark, mid_dir):
     again = dedupe_first(first, ["source", "text"], ["fetch_id"], ["fetch_id"])
     assert sorted(tuple(r) for r in again.select("source", "text", "fetch_id").collect()) == \
         sorted(tuple(r) for r in first.select("source", "text", "fetch_id").collect())
+
+
+def test_numbering_splits_a_hot_row(spark):
+    from tidewire.operators.ordering import number_rows
+    rows = [("hot",)] * 3000 + [(f"k{i:04d}",) for i in range(1000)]
+    df = spark.createDataFrame(rows, "k string").repartition(8)
+    # keep the small range partitions apart so the split of the hot value is visible
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = number_rows(df, [F.col("k").asc()])
+        got = [(r.position, r.k) for r in numbered.orderBy("position").collect()]
+        by_partition = numbered.filter("k = 'hot'").rdd.glom().map(len).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert [p for p, _ in got] == list(range(1, 4001))
+    assert [k for _, k in got] == sorted(k for (k,) in rows)
+    assert sum(1 for n in by_partition if n) > 1

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tidewire.functions.text import word_tokens
 from tidewire.operators.labels import broadcast_if_small
 
-# Above this vocabulary size the vector table is joined by shuffle, not broadcast.
-VECTOR_BROADCAST_MAX_ROWS = 2_000_000
+# Above this vocabulary size (about 30 MB of 64-float vectors) the vector table is
+# joined by shuffle, where adaptive execution splits partitions of hot tokens.
+VECTOR_BROADCAST_MAX_ROWS = 100_000
 
 
 def tokenize(df: DataFrame, text_col: str = "text", out_col: str = "tokens") -> DataFrame:

@@ -29,9 +29,16 @@ def number_rows(df: DataFrame, order: list, position_col: str = "position") -> D
     so that every later read sees the same partitions. Each row's number is
     its partition's offset (a running sum over one count per partition, so
     at most a few thousand rows) plus its place inside the partition.
+
+    Rows equal on the whole order get a per-row tie-breaker last, so range
+    bounds can split even a value repeated across a third of the table over
+    many partitions; such rows are interchangeable, so the numbering of the
+    distinct values is unchanged.
     """
     shared_dir(df.sparkSession)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [*order, F.col("_tie").asc()]
+    ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(*order).sortWithinPartitions(*order).drop("_tie"))
     ranged = ranged.withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("_rid"), _LOCAL_BITS)
     sizes = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
