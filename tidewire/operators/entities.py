@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewire.functions.text import entities, entity_words
+from tidewire.functions.text import entities, normalize_entity_text
 
 # An entity extractor maps a text column to an array<string> column of entities.
 Extractor = Callable[[Column], Column]
@@ -33,8 +33,14 @@ def extract_entities(df: DataFrame, text_col: str = "text", out_col: str = "enti
 
 
 def explode_entity_words(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (row, distinct entity, word position)."""
-    return df.select(*keep, F.explode(entity_words(entities(text_col))).alias("word"))
+    """One row per (row, distinct entity, word position).
+
+    Two ``explode``s (entities, then the words of each) rather than one over
+    a nested array expression, so the whole stage stays in generated code.
+    """
+    ents = df.select(*keep, F.explode(entities(text_col)).alias("_entity"))
+    words = ents.select(*keep, F.explode(F.split(normalize_entity_text(F.col("_entity")), " ")).alias("word"))
+    return words.filter(F.col("word") != "")
 
 
 def count_entity_words(df: DataFrame, text_col: str = "text") -> DataFrame:
