@@ -139,3 +139,20 @@ def test_numbering_splits_a_hot_row(spark):
     assert [p for p, _ in got] == list(range(1, 4001))
     assert [k for _, k in got] == sorted(k for (k,) in rows)
     assert sum(1 for n in by_partition if n) > 1
+
+
+def test_read_corpus_shards_by_name(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tidewire.sources.delimited import read_corpus_shards
+    first, second = tmp_path / "a.csv", tmp_path / "b.csv"
+    # made-up shards: the first carries a leftover index column, the second lists columns in another order
+    first.write_text('unnamed_0,heading,bias_rating\n0,"Tax ""plan"", passes",left\n1,Vote,center\n')
+    second.write_text('bias_rating,heading\nright,"Line one\nline two"\nright,"Line one\nline two"\n')
+    schema = T.StructType([T.StructField("unnamed_0", T.LongType()), T.StructField("heading", T.StringType()),
+                           T.StructField("bias_rating", T.StringType())])
+    rows = read_corpus_shards(spark, [str(first), str(second)], schema)
+    got = sorted(((r.unnamed_0, r.heading, r.bias_rating) for r in rows.collect()), key=repr)
+    expected = [(0, 'Tax "plan", passes', "left"), (1, "Vote", "center"),
+                (None, "Line one\nline two", "right"), (None, "Line one\nline two", "right")]
+    assert got == sorted(expected, key=repr)
