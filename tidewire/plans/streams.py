@@ -19,7 +19,7 @@ from tidewire.plans.models import train_bias, train_category, train_sentiment
 from tidewire.session import run_dir
 from tidewire.sources.tables import read_table, stream_table
 from tidewire.streaming import operators as S
-from tidewire.streaming.runner import batch_folder_sink, read_batches, run_to_end
+from tidewire.streaming.runner import batch_folder_sink, index_sink, read_batches, run_to_end
 
 WORD_UPDATE = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
                             T.StructField("value", T.StringType())])
@@ -121,22 +121,10 @@ def label_headline_feed(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out}/messages")
 
 
-def _index_sink(table: str, quarantine: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            (batch.filter(F.col("kind") != "bad").select(*INDEXED.fieldNames())
-             .write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}"))
-            (batch.filter(F.col("kind") == "bad").select("kafka_offset", "kafka_partition", "kafka_ts", "value")
-             .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
-    return write
-
-
 def index_result_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The indexer: parse the result topic and append typed rows to a table, quarantining bad messages."""
     out = out_dir or run_dir(spark, "index_result_stream")
     parsed = S.parsed_results(stream_table(spark, tables_dir, "result_messages"))
-    run_to_end(parsed, _index_sink(f"{out}/index", f"{out}/quarantine"), f"{out}/checkpoint", "append")
+    run_to_end(parsed, index_sink(f"{out}/index", f"{out}/quarantine", INDEXED.fieldNames()),
+               f"{out}/checkpoint", "append")
     return read_batches(spark, f"{out}/index", INDEXED).drop("batch_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +25,25 @@ def batch_folder_sink(path: str, fmt: str = "parquet") -> BatchWriter:
     return write
 
 
+def index_sink(table: str, quarantine: str, columns: list[str], fmt: str = "parquet") -> BatchWriter:
+    """Split each micro-batch of parsed messages: parsed rows to ``table``, bad ones to ``quarantine``.
+
+    Both are written per batch id, so a replayed batch replaces its own rows
+    and a restart never duplicates them. Bad messages keep their offset and
+    raw value for inspection.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            (batch.filter(F.col("kind") != "bad").select(*columns)
+             .write.mode("overwrite").format(fmt).save(f"{table}/batch_id={batch_id}"))
+            (batch.filter(F.col("kind") == "bad").select("kafka_offset", "kafka_partition", "kafka_ts", "value")
+             .write.mode("overwrite").format(fmt).save(f"{quarantine}/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+    return write
+
+
 def kafka_sink(topic: str, **options: str) -> BatchWriter:
     """Write each micro-batch's ``value`` (and ``key`` if present) to a Kafka topic."""
     def write(batch: DataFrame, batch_id: int) -> None:
