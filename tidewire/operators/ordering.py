@@ -53,7 +53,11 @@ def number_rows(df: DataFrame, order: list, position_col: str = "position") -> D
 
 
 def seeded_order(df: DataFrame, text_col: str, seed: int, tie_cols: list[str]) -> DataFrame:
-    """Rows in a repeatable random order: by md5(seed:text), then the tie columns, numbered from 1."""
+    """Rows in a repeatable random order: by md5(seed:text), then the tie columns, numbered from 1.
+
+    A null text shares its key with the empty string; nulls sort after
+    values, so the two stay in a fixed order.
+    """
     keyed = df.withColumn("sort_key", seeded_sort_key(text_col, seed))
-    order = [F.col("sort_key").asc()] + [F.col(c).asc() for c in tie_cols]
+    order = [F.col("sort_key").asc()] + [F.col(c).asc_nulls_last() for c in tie_cols]
     return number_rows(keyed, order)

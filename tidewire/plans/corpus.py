@@ -234,7 +234,8 @@ COUNT_ROWS_SQL = f"""SELECT corpus, split, count(*) AS rows FROM (
 TRAIN_TEST_SPLIT_SQL = f"""SELECT sentiment, text, {_BUCKET_SQL.format(c='text')} AS bucket,
   CASE WHEN {_BUCKET_SQL.format(c='text')} < 90 THEN 'train' ELSE 'test' END AS split FROM sentiment_rows"""
 
-SEEDED_SHUFFLE_SQL = """SELECT row_number() OVER (ORDER BY sort_key, label, text) AS position, sort_key, label, text
+SEEDED_SHUFFLE_SQL = """SELECT row_number() OVER (ORDER BY sort_key, label NULLS LAST, text NULLS LAST) AS position,
+  sort_key, label, text
 FROM (SELECT md5('12:' || coalesce(text, '')) AS sort_key, label, text FROM category_rows WHERE split = 'train')"""
 
 LABEL_DICTIONARY_SQL = """SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS label_id
