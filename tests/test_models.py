@@ -77,3 +77,14 @@ def test_score_with_callers_model(spark):
 
     df = spark.createDataFrame([("tiny",), ("a longer text",), (None,)], "text string")
     assert [r.prediction for r in score_with(df, make_predict_fn).collect()] == ["short", "long", "short"]
+
+
+def test_save_and_reload_in_new_session(spark, tmp_path):
+    from tidewire.learn.classifier import save_and_reload
+    rows = [("sports", f"playoff game {i} win") for i in range(10)] + [("arts", f"gallery show {i}") for i in range(10)]
+    df = spark.createDataFrame(rows, "label string, text string")
+    model = fit_text_classifier(df)
+    again = save_and_reload(model, str(tmp_path / "m"), spark.newSession())
+    before = [r.prediction for r in score(model, df).orderBy("text").collect()]
+    after = [r.prediction for r in score(again, df).orderBy("text").collect()]
+    assert before == after

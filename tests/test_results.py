@@ -47,3 +47,12 @@ def test_decode_kinds(spark):
     assert [r.kind for r in rows] == ["count", "headline", "bad", "bad", "headline"]
     assert rows[1].heading == "São" and rows[1].sentiment == [] and rows[1].source == "a"
     assert rows[4].source is None and rows[0]["count"] == 3
+
+
+def test_encode_json_leaves_out_null_fields(spark):
+    from tidewire.operators.results import encode_json
+    df = spark.createDataFrame([(None, "Rome hosts talks", ["neutral"], "General", ["center"])],
+                               "source string, heading string, sentiment array<string>, category string, "
+                               "bias_rating array<string>")
+    value = encode_json(df, ["source", "heading", "sentiment", "category", "bias_rating"]).first().value
+    assert value == '{"heading":"Rome hosts talks","sentiment":["neutral"],"category":"General","bias_rating":["center"]}'

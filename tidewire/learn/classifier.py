@@ -29,7 +29,7 @@ from pyspark.ml.feature import (
     Word2Vec,
 )
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,6 +113,13 @@ def score_with(df: DataFrame, make_predict_fn, text_col: str = "text", out_col:
     return df.withColumn(out_col, predict(F.coalesce(F.col(text_col), F.lit(""))))
 
 
+def save_and_reload(model: PipelineModel, path: str, session: SparkSession | None = None) -> PipelineModel:
+    """Save a fitted model to ``path`` (a new folder) and load it back, optionally into another session."""
+    model.write().save(path)
+    reader = PipelineModel.read()
+    return (reader.session(session) if session is not None else reader).load(path)
+
+
 def labels_of(model: PipelineModel) -> list[str]:
     """The labels a fitted classifier can predict."""
     return list(model.stages[-1].getLabels())

@@ -22,9 +22,10 @@ from tidewire.operators.labels import broadcast_if_small
 VECTOR_BROADCAST_MAX_ROWS = 100_000
 
 
-def tokenize(df: DataFrame, text_col: str = "text", out_col: str = "tokens") -> DataFrame:
-    """Lower-case word tokens of a text; null text gives no tokens."""
-    return df.withColumn(out_col, F.coalesce(word_tokens(text_col), F.array().cast("array<string>")))
+def tokenize(df: DataFrame, text_col: str = "text", out_col: str = "tokens", max_tokens: int | None = None) -> DataFrame:
+    """Lower-case word tokens of a text, optionally cut to the first ``max_tokens``; null text gives none."""
+    tokens = F.coalesce(word_tokens(text_col), F.array().cast("array<string>"))
+    return df.withColumn(out_col, F.slice(tokens, 1, max_tokens) if max_tokens else tokens)
 
 
 def fit_word_vectors(texts: DataFrame, text_col: str = "text", vector_size: int = 64, min_count: int = 2,

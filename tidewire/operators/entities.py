@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions.text import entities, normalize_entity_text
+from tidewire.operators.results import encode_json
 
 # An entity extractor maps a text column to an array<string> column of entities.
 Extractor = Callable[[Column], Column]
@@ -71,4 +72,4 @@ def rank_by_count(df: DataFrame, key: str, count_col: str = "count", k: int | No
 
 def encode_word_counts(counts: DataFrame) -> DataFrame:
     """Pack each (word, count) as the compact JSON message of the result topic."""
-    return counts.select("word", F.to_json(F.struct("word", "count")).alias("value"))
+    return encode_json(counts, ["word", "count"], keep=("word",))

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 RESULT_FIELDS = ["word", "count", "source", "heading", "sentiment", "category", "bias_rating"]
 
 
+def encode_json(df: DataFrame, cols: list[str], out_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Pack the given columns, in order, as one compact JSON object per row; null fields are left out."""
+    return df.select(*keep, F.to_json(F.struct(*cols)).alias(out_col))
+
+
 def decode_results(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each message into typed fields and a ``kind``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.text import utf8_text
 from tidewire.operators.entities import explode_entity_words
-from tidewire.operators.results import decode_results
+from tidewire.operators.results import decode_results, encode_json
 from tidewire.operators.wire import decode_records
 from tidewire.plans.models import attach_bias, attach_category, attach_sentiment
 
@@ -28,7 +28,7 @@ def entity_count_updates(records: DataFrame) -> DataFrame:
     """
     words = explode_entity_words(decode_records(records))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return counts.select("word", "count", F.to_json(F.struct("word", "count")).alias("value"))
+    return encode_json(counts, ["word", "count"], keep=("word", "count"))
 
 
 def dedupe_pairs(records: DataFrame) -> DataFrame:
@@ -74,15 +74,19 @@ def label_headlines(records: DataFrame, sentiment: PipelineModel, bias: Pipeline
     heads = decode_records(records).filter(F.col("text").isNotNull())
     labelled = attach_category(attach_bias(attach_sentiment(heads, sentiment), bias), category)
     enriched = labelled.withColumnRenamed("text", "heading").select(*ENRICHED_FIELDS)
-    return enriched.withColumn("value", F.to_json(F.struct(*ENRICHED_FIELDS)))
+    return encode_json(enriched, ENRICHED_FIELDS, keep=tuple(ENRICHED_FIELDS))
+
+
+def union_results(enriched: DataFrame, counts: DataFrame) -> DataFrame:
+    """One result stream from the two JSON branches, each message tagged with its kind."""
+    return (enriched.select(F.lit("headline").alias("kind"), "value")
+            .unionByName(counts.select(F.lit("count").alias("kind"), "value")))
 
 
 def analyze_headlines(records: DataFrame, sentiment: PipelineModel, bias: PipelineModel,
                       category: PipelineModel) -> DataFrame:
     """The analysis query: labelled headline messages and word-count updates as one JSON stream."""
-    labelled = label_headlines(records, sentiment, bias, category).select(F.lit("headline").alias("kind"), "value")
-    counts = entity_count_updates(records).select(F.lit("count").alias("kind"), "value")
-    return labelled.unionByName(counts)
+    return union_results(label_headlines(records, sentiment, bias, category), entity_count_updates(records))
 
 
 def parsed_results(messages: DataFrame) -> DataFrame:
