@@ -52,21 +52,24 @@ def _train_and_evaluate(spark: SparkSession, rows: DataFrame, job: str, out_dir:
     return Trained(model, holdout, out)
 
 
-def train_bias(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> Trained:
-    return _train_and_evaluate(spark, bias_rows(spark, tables_dir), "train_bias_classifier", out_dir)
+def train_bias(spark: SparkSession, tables_dir: str, out_dir: str | None = None, head: str = "logistic") -> Trained:
+    return _train_and_evaluate(spark, bias_rows(spark, tables_dir), "train_bias_classifier", out_dir, head=head)
 
 
-def train_sentiment(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> Trained:
-    return _train_and_evaluate(spark, sentiment_rows(spark, tables_dir), "train_sentiment_classifier", out_dir)
+def train_sentiment(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    head: str = "logistic") -> Trained:
+    return _train_and_evaluate(spark, sentiment_rows(spark, tables_dir), "train_sentiment_classifier", out_dir,
+                               head=head)
 
 
-def train_category(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> Trained:
+def train_category(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                   head: str = "logistic") -> Trained:
     out = out_dir or run_dir(spark, "train_category_classifier")
     rows = category_rows(spark, tables_dir)
     build_label_dictionary(rows.filter(F.col("split") == "train")).write.parquet(f"{out}/dictionary")
     return _train_and_evaluate(spark, rows.select("split", "label", F.coalesce("text", F.lit("")).alias("text")),
                                "train_category_classifier", out, split_by_hash=False,
-                               max_tokens=MAX_TOPIC_TOKENS)
+                               max_tokens=MAX_TOPIC_TOKENS, head=head)
 
 
 def train_bias_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
