@@ -86,8 +86,13 @@ def headline_counts_by_source(wire: DataFrame) -> DataFrame:
     return per_source.select(utf8_text("key").alias("source"), "records", "distinct_headlines")
 
 
-def approx_distinct_headlines(wire: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct headlines per source, at fixed memory per group."""
+def approx_distinct_headlines(wire: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimate of distinct headlines per source, at fixed memory per group.
+
+    A 2% relative standard deviation (4096 registers, a few KB per source)
+    keeps a 5% error bound at 2.5 standard deviations; small sources are
+    counted almost exactly by the sketch's sparse mode.
+    """
     return (wire.filter(F.col("value").isNotNull())
             .groupBy("key").agg(F.approx_count_distinct("value", rsd).alias("est"))
             .select(utf8_text("key").alias("source"),
