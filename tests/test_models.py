@@ -88,3 +88,11 @@ def test_save_and_reload_in_new_session(spark, tmp_path):
     before = [r.prediction for r in score(model, df).orderBy("text").collect()]
     after = [r.prediction for r in score(again, df).orderBy("text").collect()]
     assert before == after
+
+
+def test_predict_with_saved_model(spark, small_dir):
+    trained = M.train_sentiment(spark, small_dir)
+    from_saved = M.predict_sentiment(spark, small_dir, model_path=f"{trained.folder}/model")
+    labels = set(labels_of(trained.model))
+    rows = from_saved.collect()
+    assert rows and all(len(r.sentiment) == 1 and r.sentiment[0] in labels for r in rows)

@@ -123,22 +123,29 @@ def attach_category(df: DataFrame, model: PipelineModel, fallback: str = FALLBAC
                               .otherwise(F.lit(fallback))).drop("prediction"))
 
 
-def predict_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _model(spark: SparkSession, tables_dir: str, train, model_path: str | None) -> PipelineModel:
+    """A saved model when a path is given, else one fitted now on the training table."""
+    if model_path:
+        return PipelineModel.read().session(spark).load(model_path)
+    return train(spark, tables_dir).model
+
+
+def predict_sentiment(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Each decoded headline with a sentiment label array."""
-    model = train_sentiment(spark, tables_dir).model
+    model = _model(spark, tables_dir, train_sentiment, model_path)
     return attach_sentiment(wire_headlines(spark, tables_dir), model).select(
         "source", F.col("text").alias("heading"), "sentiment")
 
 
-def predict_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_bias(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Each decoded headline with a bias label array."""
-    model = train_bias(spark, tables_dir).model
+    model = _model(spark, tables_dir, train_bias, model_path)
     return attach_bias(wire_headlines(spark, tables_dir), model).select(
         "source", F.col("text").alias("heading"), "bias_rating")
 
 
-def predict_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_category(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Each decoded headline (null text included) with its top topic or 'General'."""
-    model = train_category(spark, tables_dir).model
+    model = _model(spark, tables_dir, train_category, model_path)
     return attach_category(wire_headlines(spark, tables_dir, non_null=False), model).select(
         "source", F.col("text").alias("heading"), "category")
