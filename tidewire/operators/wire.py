@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.text import DEFAULT_KEY, source_host, utf8_bytes, utf8_text
 
+# Title text the news API puts in place of a withdrawn article.
 REMOVED_MARKER = "[Removed]"
 
 

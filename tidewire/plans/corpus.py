@@ -21,9 +21,12 @@ from tidewire.sources.delimited import (
 )
 from tidewire.sources.tables import read_table
 
+# Articles dated on or after this day are left out of the training corpus.
 CUTOFF = "2024-07-01"
+# Seed of the 90/10 train/test split and of the repeatable training order.
 SPLIT_SEED = 2018
 SHUFFLE_SEED = 12
+# Token budget of one topic-model input; longer texts are cut.
 MAX_TOPIC_TOKENS = 512
 
 CORPUS_COLUMNS = ["url", "date", "title", "tags", "heading", "source", "text", "bias_rating"]

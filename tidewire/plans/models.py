@@ -24,6 +24,7 @@ from tidewire.plans.corpus import MAX_TOPIC_TOKENS, SPLIT_SEED, bias_rows, categ
 from tidewire.session import run_dir
 from tidewire.sources.tables import read_table
 
+# Topic given to a headline the topic model cannot score.
 FALLBACK_CATEGORY = "General"
 
 
