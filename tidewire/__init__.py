@@ -8,4 +8,4 @@ Spark's own operators, so Catalyst plans it and the work scales with the
 cluster.
 """
 
-__all__ = ["session"]
+__version__ = "0.1.0"
