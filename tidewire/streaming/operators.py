@@ -31,9 +31,19 @@ def entity_count_updates(records: DataFrame) -> DataFrame:
     return encode_json(counts, ["word", "count"], keep=("word", "count"))
 
 
+def _with_value_digest(records: DataFrame) -> DataFrame:
+    """Add the SHA-256 of the headline bytes, so state keeps 32 bytes per pair instead of the headline."""
+    return records.filter(F.col("value").isNotNull()).withColumn("_digest", F.sha2(F.col("value"), 256))
+
+
 def dedupe_pairs(records: DataFrame) -> DataFrame:
-    """Each (source, headline) pair the first time it arrives; the seen pairs stay in state forever."""
-    firsts = records.filter(F.col("value").isNotNull()).dropDuplicates(["key", "value"])
+    """Each (source, headline) pair the first time it arrives; the seen pairs stay in state forever.
+
+    Pairs are compared on the source bytes and a SHA-256 digest of the
+    headline bytes: exact in practice, and the state holds a fixed-size key
+    however long the headlines are. The emitted row carries the full headline.
+    """
+    firsts = _with_value_digest(records).dropDuplicates(["key", "_digest"])
     return decode_records(firsts, keep=("kafka_partition", "kafka_offset", "kafka_ts"))
 
 
@@ -43,9 +53,9 @@ def dedupe_pairs_within(records: DataFrame, horizon: str, event_time: str = "kaf
     Records later than the watermark are dropped too, which is what bounds
     the state.
     """
-    firsts = (records.filter(F.col("value").isNotNull())
+    firsts = (_with_value_digest(records)
               .withWatermark(event_time, horizon)
-              .dropDuplicatesWithinWatermark(["key", "value"]))
+              .dropDuplicatesWithinWatermark(["key", "_digest"]))
     return decode_records(firsts, keep=("kafka_partition", "kafka_offset", "kafka_ts"))
 
 
@@ -57,7 +67,7 @@ def source_volume(records: DataFrame) -> DataFrame:
     source) each add one headline to their source.
     """
     every = records.select(F.col("key"), F.lit(1).alias("r"), F.lit(0).alias("h"))
-    firsts = (records.filter(F.col("value").isNotNull()).dropDuplicates(["key", "value"])
+    firsts = (_with_value_digest(records).dropDuplicates(["key", "_digest"])
               .select(F.col("key"), F.lit(0).alias("r"), F.lit(1).alias("h")))
     totals = every.unionByName(firsts).groupBy("key").agg(F.sum("r").cast("long").alias("records"),
                                                           F.sum("h").cast("long").alias("headlines"))
