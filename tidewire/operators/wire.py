@@ -76,12 +76,14 @@ def dedupe_headlines(wire: DataFrame) -> DataFrame:
 def headline_counts_by_source(wire: DataFrame) -> DataFrame:
     """Per source: records on the wire and distinct headlines among them.
 
-    Two partial-aggregated stages (by (key, value), then by key) instead of
+    Two partial-aggregated stages (by (key, headline), then by key) instead of
     COUNT(DISTINCT): a source holding a third of all rows still reaches the
-    second stage as one partial row per task.
+    second stage as one partial row per task. Headlines are grouped by the
+    SHA-256 of their bytes, so the first shuffle moves 32 bytes per pair
+    rather than the headline itself.
     """
     per_pair = (wire.filter(F.col("value").isNotNull())
-                .groupBy("key", "value").agg(F.count(F.lit(1)).alias("n")))
+                .groupBy("key", F.sha2(F.col("value"), 256).alias("digest")).agg(F.count(F.lit(1)).alias("n")))
     per_source = per_pair.groupBy("key").agg(F.sum("n").alias("records"),
                                              F.count(F.lit(1)).alias("distinct_headlines"))
     return per_source.select(utf8_text("key").alias("source"), "records", "distinct_headlines")
