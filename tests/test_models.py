@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewire.learn.classifier import fit_text_classifier, labels_of, score
+from tidewire.learn.labelling import attach_category
 from tidewire.learn.vectors import embed_tokens, fit_word_vectors, pool_embeddings, vector_table
 from tidewire.plans import models as M
 
@@ -40,7 +41,7 @@ def test_category_fallback(spark):
                                   "label string, text string")
     model = fit_text_classifier(train, head="naive_bayes")
     rows = spark.createDataFrame([(None,), ("",), ("!!! ...",), ("playoff tonight",)], "text string")
-    got = [r.category for r in M.attach_category(rows, model).collect()]
+    got = [r.category for r in attach_category(rows, model).collect()]
     assert got == ["General", "General", "General", "sports"]
 
 

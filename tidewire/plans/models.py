@@ -14,8 +14,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.functions.text import TOKEN_PATTERN
 from tidewire.learn.classifier import fit_text_classifier, score
+from tidewire.learn.labelling import attach_bias, attach_category, attach_sentiment
 from tidewire.operators.evaluate import accuracy, classification_report
 from tidewire.operators.labels import build_label_dictionary, label_counts
 from tidewire.operators.ordering import with_split
@@ -24,10 +24,6 @@ from tidewire.plans.corpus import MAX_TOPIC_TOKENS, SPLIT_SEED, bias_rows, categ
 from tidewire.session import run_dir
 from tidewire.sources.tables import read_table
 
-# Topic given to a headline the topic model cannot score.
-FALLBACK_CATEGORY = "General"
-
-
 @dataclass
 class Trained:
     model: PipelineModel
@@ -107,23 +103,6 @@ def wire_headlines(spark: SparkSession, tables_dir: str, non_null: bool = True)
     return wire.filter(F.col("text").isNotNull()) if non_null else wire
 
 
-def attach_sentiment(df: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``sentiment`` as a one-label array, keeping the wire shape of the result topic."""
-    return score(model, df).withColumn("sentiment", F.array("prediction")).drop("prediction")
-
-
-def attach_bias(df: DataFrame, model: PipelineModel) -> DataFrame:
-    return score(model, df).withColumn("bias_rating", F.array("prediction")).drop("prediction")
-
-
-def attach_category(df: DataFrame, model: PipelineModel, fallback: str = FALLBACK_CATEGORY) -> DataFrame:
-    """Add the top ``category``; text that is null or has no letter or digit gets the fallback."""
-    scorable = F.col("text").isNotNull() & F.col("text").rlike(TOKEN_PATTERN)
-    scored = score(model, df)
-    return (scored.withColumn("category", F.when(scorable, F.coalesce("prediction", F.lit(fallback)))
-                              .otherwise(F.lit(fallback))).drop("prediction"))
-
-
 def _model(spark: SparkSession, tables_dir: str, train, model_path: str | None) -> PipelineModel:
     """A saved model when a path is given, else one fitted now on the training table."""
     if model_path:

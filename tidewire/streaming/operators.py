@@ -16,7 +16,7 @@ from tidewire.functions.text import utf8_text
 from tidewire.operators.entities import explode_entity_words
 from tidewire.operators.results import decode_results, encode_json
 from tidewire.operators.wire import decode_records
-from tidewire.plans.models import attach_bias, attach_category, attach_sentiment
+from tidewire.learn.labelling import attach_bias, attach_category, attach_sentiment
 
 ENRICHED_FIELDS = ["source", "heading", "sentiment", "category", "bias_rating"]
 
