@@ -75,3 +75,11 @@ def test_callers_extractor(spark):
     df = spark.createDataFrame([("alpha beta alpha",)], "text string")
     got = extract_entities(df, extractor=lambda c: F.split(c, " ")).first().entities
     assert got == ["alpha", "beta"]
+
+
+def test_spread_only_touches_narrow_scans(spark):
+    from tidewire.sources.tables import spread
+    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism + 4)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
