@@ -83,3 +83,29 @@ def test_spread_only_touches_narrow_scans(spark):
     assert spread(wide) is wide
     narrow = spark.range(0, 1000, numPartitions=1)
     assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_heavy_hitters_with_small_segments(spark):
+    import random
+
+    from tidewire.operators.sketches import heavy_hitters
+    rng = random.Random(5)
+    words = [f"w{int(rng.paretovariate(1.2))}" for _ in range(20000)] + ["hot"] * 7000
+    rng.shuffle(words)
+    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(4)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    try:
+        got = {r.word: r.est_count for r in heavy_hitters(df, "word", capacity=20, max_rows=15,
+                                                          segment_distinct=40).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    exact = {}
+    for w in words:
+        exact[w] = exact.get(w, 0) + 1
+    n = len(words)
+    assert len(got) <= 15 and "hot" in got
+    for w, c in exact.items():
+        if c * 10 >= n:
+            assert w in got
+    for w, est in got.items():
+        assert exact[w] <= est <= exact[w] + n / 21
