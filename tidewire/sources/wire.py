@@ -25,14 +25,17 @@ def read_headline_stream(spark: SparkSession, fmt: str = "kafka", path: str | No
 
 
 def write_result_stream(messages: DataFrame, checkpoint: str, fmt: str = "kafka", path: str | None = None,
-                        output_mode: str = "update", **options: str) -> StreamingQuery:
+                        output_mode: str = "update", available_now: bool = False, **options: str) -> StreamingQuery:
     """Publish the ``value`` column of a result stream with offsets and state kept at ``checkpoint``.
 
     Kafka output is at-least-once; the file formats accept append mode only,
     so update-mode results go through ``streaming.runner.batch_folder_sink``.
+    ``available_now`` processes what is there and stops, for scheduled runs.
     """
     writer = (messages.select("value").writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint).format(fmt))
     for key, value in options.items():
         writer = writer.option(key, value)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
     return writer.start() if path is None else writer.start(path)
