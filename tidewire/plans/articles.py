@@ -81,9 +81,10 @@ def publish_wire_records(spark: SparkSession, tables_dir: str, out_dir: str | No
     """(host, title) of every article as binary key/value records; titleless rows dropped."""
     out = out_dir or run_dir(spark, "publish_wire_records")
     rows = with_source_host(articles(spark, tables_dir)).withColumnRenamed("title", "text")
-    records = to_wire_records(rows, keep=("fetch_id",))
-    records.write.parquet(f"{out}/wire")
-    return spark.read.parquet(f"{out}/wire")
+    to_wire_records(rows, keep=("fetch_id",)).write.parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+    publish_records(records, path=f"{out}/wire")
+    return records
 
 
 _HOST_SQL = ("CASE WHEN url IS NULL THEN NULL "
