@@ -97,3 +97,16 @@ def test_predict_with_saved_model(spark, small_dir):
     labels = set(labels_of(trained.model))
     rows = from_saved.collect()
     assert rows and all(len(r.sentiment) == 1 and r.sentiment[0] in labels for r in rows)
+
+
+def test_shared_tokens_give_the_same_labels(spark, small_dir):
+    from tidewire.learn.labelling import attach_bias, attach_labels, attach_sentiment
+    sentiment = M.train_sentiment(spark, small_dir).model
+    bias = M.train_bias(spark, small_dir).model
+    category = M.train_category(spark, small_dir).model
+    heads = M.wire_headlines(spark, small_dir, non_null=False)
+    one = attach_labels(heads, sentiment, bias, category)
+    three = attach_category(attach_bias(attach_sentiment(heads, sentiment), bias), category)
+    cols = ["source", "text", "sentiment", "bias_rating", "category"]
+    assert one.columns == three.columns
+    assert sorted(map(repr, one.select(*cols).collect())) == sorted(map(repr, three.select(*cols).collect()))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import RegexTokenizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.text import TOKEN_PATTERN
-from tidewire.learn.classifier import score
+from tidewire.learn.classifier import INTERMEDIATES, score
 
 # Topic given to a headline the topic model cannot score.
 FALLBACK_CATEGORY = "General"
@@ -29,3 +30,55 @@ def attach_category(df: DataFrame, model: PipelineModel, fallback: str = FALLBAC
     scored = score(model, df)
     return (scored.withColumn("category", F.when(scorable, F.coalesce("prediction", F.lit(fallback)))
                               .otherwise(F.lit(fallback))).drop("prediction"))
+
+
+def _tokenizer_index(model: PipelineModel) -> int | None:
+    for i, stage in enumerate(model.stages):
+        if isinstance(stage, RegexTokenizer):
+            return i
+    return None
+
+
+def _tokenizes_alike(models: list[PipelineModel], positions: list[int | None]) -> bool:
+    """True when every model reads the text the same way up to and including an identical tokenizer."""
+    if any(p is None for p in positions):
+        return False
+
+    def signature(model: PipelineModel, i: int) -> tuple:
+        tok = model.stages[i]
+        before = tuple(s.getStatement() if isinstance(s, SQLTransformer) else type(s).__name__
+                       for s in model.stages[:i])
+        return before, tok.getPattern(), tok.getGaps(), tok.getToLowercase(), tok.getMinTokenLength()
+
+    first = signature(models[0], positions[0])
+    return all(signature(m, p) == first for m, p in zip(models[1:], positions[1:]))
+
+
+def attach_labels(df: DataFrame, sentiment: PipelineModel, bias: PipelineModel, category: PipelineModel,
+                  fallback: str = FALLBACK_CATEGORY) -> DataFrame:
+    """Add ``sentiment``, ``bias_rating`` and ``category`` with one tokenization per headline.
+
+    When the three models read and tokenize text identically (as every model
+    from ``fit_text_classifier`` does), the text is tokenized once and each
+    model runs only its stages after the tokenizer, on the shared tokens.
+    Otherwise each model scores the text on its own. The labels are the same
+    either way.
+    """
+    models = [sentiment, bias, category]
+    positions = [_tokenizer_index(m) for m in models]
+    if not _tokenizes_alike(models, positions):
+        return attach_category(attach_bias(attach_sentiment(df, sentiment), bias), category, fallback)
+    shared = "_shared_tokens"
+    first = positions[0]
+    tokenized = PipelineModel(stages=sentiment.stages[: first + 1]).transform(df)
+    tokenized = tokenized.withColumnRenamed(sentiment.stages[first].getOutputCol(), shared).drop("_text")
+    out = tokenized
+    for model, i, target in zip(models, positions, ["sentiment", "bias_rating", "_category"]):
+        fed = out.withColumn(model.stages[i].getOutputCol(), F.col(shared))
+        scored = PipelineModel(stages=model.stages[i + 1:]).transform(fed)
+        scored = scored.drop(*[c for c in INTERMEDIATES if c in scored.columns])
+        out = scored.withColumnRenamed("prediction", target)
+    scorable = F.col("text").isNotNull() & F.col("text").rlike(TOKEN_PATTERN)
+    return (out.withColumn("sentiment", F.array("sentiment")).withColumn("bias_rating", F.array("bias_rating"))
+            .withColumn("category", F.when(scorable, F.coalesce("_category", F.lit(fallback))).otherwise(F.lit(fallback)))
+            .drop("_category", shared))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.text import utf8_text
-from tidewire.learn.labelling import attach_bias, attach_category, attach_sentiment
+from tidewire.learn.labelling import attach_labels
 from tidewire.operators.entities import explode_entity_words
 from tidewire.operators.results import decode_results, encode_json
 from tidewire.operators.wire import decode_records
@@ -78,11 +78,12 @@ def label_headlines(records: DataFrame, sentiment: PipelineModel, bias: Pipeline
                     category: PipelineModel) -> DataFrame:
     """Sentiment, bias and topic labels for each headline, plus its JSON message in ``value``.
 
-    Null text is dropped; the three models share the decoded text and run in
-    the JVM, so the whole branch is stateless and pipelined.
+    Null text is dropped; the three models share one tokenization of the
+    decoded text and run in the JVM, so the whole branch is stateless and
+    pipelined.
     """
     heads = decode_records(records).filter(F.col("text").isNotNull())
-    labelled = attach_category(attach_bias(attach_sentiment(heads, sentiment), bias), category)
+    labelled = attach_labels(heads, sentiment, bias, category)
     enriched = labelled.withColumnRenamed("text", "heading").select(*ENRICHED_FIELDS)
     return encode_json(enriched, ENRICHED_FIELDS, keep=tuple(ENRICHED_FIELDS))
 
