@@ -15,9 +15,11 @@ floors of all segments therefore add up to at most N/(k+1).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ from tidewire.session import shared_dir
 
 _SUMMARY_SCHEMA = "item string, c long, floor long"
 
+# The functions below run inside Spark tasks. Pickling this module by value
+# ships their code with the task, so executors need only pandas and the
+# standard library, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _segment_summary(counts: pd.Series, capacity: int) -> list[pd.DataFrame]:
     """The ``capacity`` largest counters of one exactly counted segment, and the segment's floor row."""
