@@ -156,3 +156,17 @@ def test_read_corpus_shards_by_name(spark, tmp_path):
     expected = [(0, 'Tax "plan", passes', "left"), (1, "Vote", "center"),
                 (None, "Line one\nline two", "right"), (None, "Line one\nline two", "right")]
     assert got == sorted(expected, key=repr)
+
+
+def test_cleaned_corpus_csv_reads_back(spark, mid_dir, tmp_path):
+    from pyspark.sql import types as T
+
+    from tidewire.sources.delimited import read_delimited_corpus
+    out = str(tmp_path / "clean")
+    cleaned = C.clean_article_corpus(spark, mid_dir, out_dir=out)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in C.CORPUS_COLUMNS])
+    back = read_delimited_corpus(spark, f"{out}/csv", schema, sep="|")
+    rebuilt = back.select(F.col("url"), F.col("date").cast("date"), "title",
+                          F.from_json("tags", "array<string>").alias("tags"), "heading", "source", "text",
+                          "bias_rating")
+    assert _blank_as_null(tuple(r) for r in rebuilt.collect()) == _blank_as_null(tuple(r) for r in cleaned.collect())

@@ -17,6 +17,7 @@ from tidewire.sources.delimited import (
     read_delimited_corpus,
     read_headerless_csv,
     read_inferred_csv,
+    write_corpus_csv,
     write_delimited,
 )
 from tidewire.sources.tables import read_table
@@ -49,7 +50,7 @@ def clean_article_corpus(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = out_dir or run_dir(spark, "clean_article_corpus")
     clean_corpus(shards(spark, tables_dir)).write.parquet(f"{out}/corpus")
     cleaned = spark.read.parquet(f"{out}/corpus")
-    write_delimited(cleaned.withColumn("tags", F.to_json("tags")), f"{out}/csv", sep="|")
+    write_corpus_csv(cleaned, f"{out}/csv", sep="|")
     return cleaned
 
 
