@@ -1,0 +1 @@
+"""Column expressions (and one HTML reader used inside tasks) shared by the operators."""

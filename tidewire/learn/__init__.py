@@ -1,0 +1 @@
+"""MLlib text classifiers, label attachment and word vectors."""
