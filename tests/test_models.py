@@ -110,3 +110,26 @@ def test_shared_tokens_give_the_same_labels(spark, small_dir):
     cols = ["source", "text", "sentiment", "bias_rating", "category"]
     assert one.columns == three.columns
     assert sorted(map(repr, one.select(*cols).collect())) == sorted(map(repr, three.select(*cols).collect()))
+
+
+def test_token_lookup_same_by_broadcast_or_shuffle(spark):
+    texts = spark.createDataFrame([("Rome hosts talks in Rome",), ("Talks stall",), ("unknown words",)], "text string")
+    model = fit_word_vectors(texts.limit(2), min_count=1, vector_size=4)
+    table = vector_table(model)
+    def rows(df):
+        return sorted((r.text, r.position, r.token, None if r.vector is None else tuple(r.vector))
+                      for r in df.collect())
+
+    by_broadcast = embed_tokens(texts, table)
+    assert "BroadcastHashJoin" in by_broadcast._jdf.queryExecution().executedPlan().toString()
+    broadcast_rows = rows(by_broadcast)
+    # without the hint and without Spark's own size-based broadcast, the lookup is a shuffle join
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        by_shuffle = embed_tokens(texts, table, broadcast_max_rows=0)
+        assert "BroadcastHashJoin" not in by_shuffle._jdf.queryExecution().executedPlan().toString()
+        shuffle_rows = rows(by_shuffle)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert broadcast_rows == shuffle_rows
+    assert any(r[3] is None for r in shuffle_rows)

@@ -43,10 +43,10 @@ def vector_table(model: Word2VecModel) -> DataFrame:
 
 
 def embed_tokens(texts: DataFrame, vectors: DataFrame, text_col: str = "text",
-                 keep: tuple[str, ...] = ()) -> DataFrame:
+                 keep: tuple[str, ...] = (), broadcast_max_rows: int = VECTOR_BROADCAST_MAX_ROWS) -> DataFrame:
     """One row per token of each text with its vector; tokens outside the vocabulary get null."""
     tokens = tokenize(texts, text_col).select(*keep, text_col, F.posexplode("tokens").alias("position", "token"))
-    lookup = broadcast_if_small(vectors, VECTOR_BROADCAST_MAX_ROWS).withColumnRenamed("word", "token")
+    lookup = broadcast_if_small(vectors, broadcast_max_rows).withColumnRenamed("word", "token")
     return tokens.join(lookup, "token", "left").select(*keep, text_col, "position", "token", "vector")
 
 
