@@ -76,17 +76,18 @@ def dedupe_headlines(wire: DataFrame) -> DataFrame:
 def headline_counts_by_source(wire: DataFrame) -> DataFrame:
     """Per source: records on the wire and distinct headlines among them.
 
-    Two partial-aggregated stages (by (key, headline), then by key) instead of
-    COUNT(DISTINCT): a source holding a third of all rows still reaches the
-    second stage as one partial row per task. Headlines are grouped by the
-    SHA-256 of their bytes, so the first shuffle moves 32 bytes per pair
-    rather than the headline itself.
+    Two partial-aggregated stages (by (source, headline), then by source)
+    instead of COUNT(DISTINCT): a source holding a third of all rows still
+    reaches the second stage as one partial row per task. Sources are the
+    decoded keys, so each appears once in the result; headlines are grouped
+    by the SHA-256 of their bytes, so the first shuffle moves 32 bytes per
+    pair rather than the headline itself.
     """
     per_pair = (wire.filter(F.col("value").isNotNull())
-                .groupBy("key", F.sha2(F.col("value"), 256).alias("digest")).agg(F.count(F.lit(1)).alias("n")))
-    per_source = per_pair.groupBy("key").agg(F.sum("n").alias("records"),
-                                             F.count(F.lit(1)).alias("distinct_headlines"))
-    return per_source.select(utf8_text("key").alias("source"), "records", "distinct_headlines")
+                .groupBy(utf8_text("key").alias("source"), F.sha2(F.col("value"), 256).alias("digest"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    return per_pair.groupBy("source").agg(F.sum("n").alias("records"),
+                                          F.count(F.lit(1)).alias("distinct_headlines"))
 
 
 def approx_distinct_headlines(wire: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -97,9 +98,8 @@ def approx_distinct_headlines(wire: DataFrame, rsd: float = 0.02) -> DataFrame:
     counted almost exactly by the sketch's sparse mode.
     """
     return (wire.filter(F.col("value").isNotNull())
-            .groupBy("key").agg(F.approx_count_distinct("value", rsd).alias("est"))
-            .select(utf8_text("key").alias("source"),
-                    F.greatest(F.col("est"), F.lit(1)).cast("double").alias("est_distinct")))
+            .groupBy(utf8_text("key").alias("source")).agg(F.approx_count_distinct("value", rsd).alias("est"))
+            .select("source", F.greatest(F.col("est"), F.lit(1)).cast("double").alias("est_distinct")))
 
 
 def to_wire_records(df: DataFrame, source_col: str = "source", text_col: str = "text",

@@ -154,12 +154,12 @@ SELECT first(source) AS source, first(text) AS text,
 FROM decoded WHERE value IS NOT NULL GROUP BY key, value"""
 
 DUPLICATE_HEADLINE_RATE_SQL = f"""WITH {_DECODED_SQL}
-SELECT first(source) AS source, count(*) AS records, count(DISTINCT value) AS distinct_headlines,
+SELECT source, count(*) AS records, count(DISTINCT value) AS distinct_headlines,
        1.0 - count(DISTINCT value) / count(*) AS repeat_share
-FROM decoded WHERE value IS NOT NULL GROUP BY key"""
+FROM decoded WHERE value IS NOT NULL GROUP BY source"""
 
 TOP_SOURCES_SQL = f"""WITH {_DECODED_SQL},
-c AS (SELECT first(source) AS source, count(DISTINCT value) AS headlines
-      FROM decoded WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key)
+c AS (SELECT source, count(DISTINCT value) AS headlines
+      FROM decoded WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY source)
 SELECT CAST(row_number() OVER (ORDER BY headlines DESC, source) AS INTEGER) AS rank, source, headlines
 FROM c ORDER BY headlines DESC, source LIMIT 20"""

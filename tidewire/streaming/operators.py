@@ -66,12 +66,11 @@ def source_volume(records: DataFrame) -> DataFrame:
     a second branch: deduplicated pairs (state keyed by pair, never by
     source) each add one headline to their source.
     """
-    every = records.select(F.col("key"), F.lit(1).alias("r"), F.lit(0).alias("h"))
+    every = records.select(utf8_text("key").alias("source"), F.lit(1).alias("r"), F.lit(0).alias("h"))
     firsts = (_with_value_digest(records).dropDuplicates(["key", "_digest"])
-              .select(F.col("key"), F.lit(0).alias("r"), F.lit(1).alias("h")))
-    totals = every.unionByName(firsts).groupBy("key").agg(F.sum("r").cast("long").alias("records"),
-                                                          F.sum("h").cast("long").alias("headlines"))
-    return totals.select(utf8_text("key").alias("source"), "records", "headlines")
+              .select(utf8_text("key").alias("source"), F.lit(0).alias("r"), F.lit(1).alias("h")))
+    return every.unionByName(firsts).groupBy("source").agg(F.sum("r").cast("long").alias("records"),
+                                                           F.sum("h").cast("long").alias("headlines"))
 
 
 def label_headlines(records: DataFrame, sentiment: PipelineModel, bias: PipelineModel,
