@@ -58,16 +58,18 @@ def dedupe_first(df: DataFrame, keys: list[str], order: list[str], keep: list[st
 def dedupe_headlines(wire: DataFrame) -> DataFrame:
     """First record of each (source, headline) pair on the wire.
 
-    Pairs are compared on the raw key and value bytes, so case, white space and
-    undecodable bytes all matter; a null key is its own source. The first
-    record is the one with the smallest (kafka_ts, kafka_partition,
-    kafka_offset). Rows that landed twice are equal and collapse.
+    Pairs are compared on the raw key bytes and the SHA-256 of the value
+    bytes, so case, white space and undecodable bytes all matter while the
+    grouping key stays 32 bytes however long the headline; a null key is its
+    own source. The first record is the one with the smallest (kafka_ts,
+    kafka_partition, kafka_offset). Rows that landed twice are equal and
+    collapse.
     """
     firsts = dedupe_first(
-        wire.filter(F.col("value").isNotNull()),
-        keys=["key", "value"],
+        wire.filter(F.col("value").isNotNull()).withColumn("digest", F.sha2(F.col("value"), 256)),
+        keys=["key", "digest"],
         order=["kafka_ts", "kafka_partition", "kafka_offset"],
-        keep=["kafka_partition", "kafka_offset"],
+        keep=["value", "kafka_partition", "kafka_offset"],
     )
     return firsts.select(utf8_text("key").alias("source"), utf8_text("value").alias("text"),
                          "kafka_partition", "kafka_offset")
