@@ -1,0 +1,15 @@
+"""Repeatable bounded samples of labelled rows, for fitting small models."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def sampled_ids(ids: DataFrame, bound: int, seed: int = 29) -> DataFrame:
+    """At most ``bound`` distinct values of a one-column frame, chosen by hash; nulls are never chosen.
+
+    The size is bounded whatever the input, so the result may be broadcast.
+    """
+    column = ids.columns[0]
+    return ids.dropna().distinct().orderBy(F.xxhash64(F.lit(seed), column), column).limit(bound)
