@@ -44,10 +44,12 @@ PAGE_HEADER = -200
 HINT = -200
 CONTENT_HINT = 30
 HINTS = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|nav\w*|menu\w*|header|masthead|footer|side-?bar\w*|aside|"
+    r"(?<![a-z])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|nav\w*|menu\w*|footer|side-?bar\w*|aside|"
     r"cookies?\w*|consent|notice|notification|alert|popup|modal|newsletter|subscri\w*|share|sharing|social|related|"
     r"recommend\w*|comments?|respond|repl(?:y|ies)|disqus|login|sign-?up|search|breadcrumbs?|paginat\w*|pager|widget|"
     r"toolbar|copyright|legal)(?![a-z])")
+# The head of a page is boilerplate; that of an article holds its title.
+HEADER_HINTS = re.compile(r"(?<![a-z])(?:header|masthead)(?![a-z])")
 CONTENT_HINTS = re.compile(r"(?<![a-z])(?:article|content|post|entry|story|main|body|text)(?![a-z])")
 LONG_TEXT, SHORT_TEXT, HEADING, LINK_TEXT = 20, -8, 4, -40
 LONG_WORDS = 15
@@ -74,14 +76,14 @@ class _Element(NamedTuple):
 
 def _element(name: str, attributes: str, parent: _Element, number: int) -> _Element:
     cost = ELEMENT_COSTS.get(name, 0)
-    if name == "header" and not parent.in_article:
-        cost = PAGE_HEADER
     hints = " ".join(a or b or c for a, b, c in _HINT_VALUES.findall(attributes)).lower() if "=" in attributes else ""
-    if hints and name not in ("html", "body"):
-        if HINTS.search(hints.replace("_", "-")):
-            cost += HINT
-        elif CONTENT_HINTS.search(hints.replace("_", "-")):
-            cost += CONTENT_HINT
+    hints = "" if name in ("html", "body") else hints.replace("_", "-")
+    if not parent.in_article and (name == "header" or HEADER_HINTS.search(hints)):
+        cost += PAGE_HEADER
+    if HINTS.search(hints):
+        cost += HINT
+    elif CONTENT_HINTS.search(hints):
+        cost += CONTENT_HINT
     return _Element(name, parent.cost + cost, number, parent.in_article or name in ("article", "main"))
 
 
