@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 # A named entity: a run of words that each start with an upper-case letter,
 # joined by single spaces. It stands in for a trained chunker; see README.
-ENTITY_PATTERN = r"\p{Lu}[\p{L}\p{N}]*(?: \p{Lu}[\p{L}\p{N}]*)*"
+# Possessive repeats keep the matcher's stack flat on runs of any length.
+ENTITY_PATTERN = r"\p{Lu}[\p{L}\p{N}]*+(?: \p{Lu}[\p{L}\p{N}]*+)*+"
+
+# The same, for names that also hold dots, ampersands, apostrophes and hyphens.
+PUNCTUATED_PATTERN = r"\p{Lu}[\p{L}\p{N}.&'-]*+(?: \p{Lu}[\p{L}\p{N}.&'-]*+)*+"
 
 # The collector's host rule: optional lower-case scheme, optional "www.",
 # then everything up to the first "/" or ":".
@@ -53,6 +57,11 @@ def entities(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(_col(text), F.lit(ENTITY_PATTERN), 0))
 
 
+def punctuated_entities(text: Column) -> Column:
+    """Entity mentions such as 'U.S.' or 'K&M Freight', repeats included."""
+    return F.regexp_extract_all(text, F.lit(PUNCTUATED_PATTERN), 0)
+
+
 def normalize_entity_text(entity: Column) -> Column:
     """Lower-case an entity and delete everything but a-z, 0-9 and spaces.
 
