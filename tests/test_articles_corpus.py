@@ -170,3 +170,36 @@ def test_cleaned_corpus_csv_reads_back(spark, mid_dir, tmp_path):
                           F.from_json("tags", "array<string>").alias("tags"), "heading", "source", "text",
                           "bias_rating")
     assert _blank_as_null(tuple(r) for r in rebuilt.collect()) == _blank_as_null(tuple(r) for r in cleaned.collect())
+
+
+def test_headerless_csv_keeps_every_row(spark, tmp_path):
+    from tidewire.sources.delimited import read_headerless_csv, write_delimited
+    rows = [("a", "first\rbreak"), ("b", ""), ("c", None), (" d", 'x, "y"\r\nz'), ("e", "last\n")]
+    write_delimited(spark.createDataFrame(rows, "label string, text string").coalesce(1), str(tmp_path / "t"), header=False)
+    back = read_headerless_csv(spark, str(tmp_path / "t"), ["label", "text"]).collect()
+    assert sorted(map(repr, map(tuple, back))) == sorted(map(repr, rows))
+
+
+def test_published_records_and_reports_are_stored(spark, small_dir):
+    from pathlib import Path
+
+    from tidewire.plans import articles as A
+    from tidewire.plans import models as M
+    from tidewire.plans import pages as P
+    from tidewire.session import shared_dir
+    root = Path(shared_dir(spark).removeprefix("file:")) / "tidewire"
+
+    def written(job, *args):
+        before = set(root.rglob("_SUCCESS"))
+        result = job(spark, small_dir, *args)
+        return result, {f.parent.name: str(f.parent) for f in set(root.rglob("_SUCCESS")) - before}
+
+    result, folders = written(A.collect_news_headlines)
+    sizes = {name: spark.read.load(path, format="parquet").count() for name, path in folders.items()}
+    assert result.count() in sizes.values() and len(sizes) >= 2 and all(sizes.values())
+    _, folders = written(P.crawl_links)
+    assert folders
+    scored, folders = written(M.train_category_classifier)
+    assert {"dictionary", "label_counts", "report", "accuracy", "holdout"} <= set(folders)
+    assert spark.read.parquet(folders["dictionary"]).count() > 1 and spark.read.parquet(folders["report"]).count() > 2
+    assert spark.read.parquet(folders["holdout"]).count() == scored.count()

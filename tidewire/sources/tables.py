@@ -6,37 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewire.sources.schemas import TABLES
 
+# Files that a stream takes at once, so that a failure repeats little work and a batch fits the cluster.
+FILES_PER_BATCH = 200
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+def read_table(spark: SparkSession, tables_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Read one table with its declared schema (no inference, pruned scans).
 
-    A Parquet file with a single row group is read by one task however many
-    cores there are, which leaves regex, parsing and model scoring on one
-    core. Large tables already split into many row groups, so this is a
-    no-op at scale; only small inputs pay the (small) extra exchange.
+    ``partitions`` deals the rows out anew, for a table that is stored in
+    fewer row groups than the cluster has cores. It shuffles the whole table.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema (no inference, pruned scans), spread over the cores."""
-    return spread(spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name)))
+    table = spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    return table.repartition(partitions) if partitions else table
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as a stream of its files, one micro-batch per new file set.
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Read a table as a stream of its files, at most ``files_per_batch`` of them in one micro-batch.
 
     The path is given as a one-name glob, so the same call works for a table
     stored as a folder of files or as a single file (the file source refuses a
     bare file path).
     """
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(f"{tables_dir.rstrip('/')}/{{{name}.parquet}}")
