@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
-from tidewire.functions.text import entity_words
+from tidewire.functions.text import entity_words, punctuated_entities
 from tidewire.operators.entities import count_entity_words, extract_entities
 from tidewire.plans import headlines as H
 
@@ -20,6 +20,10 @@ CASES = [
     (H.first_headlines, H.FIRST_HEADLINES_SQL),
     (H.duplicate_headline_rate_by_source, H.DUPLICATE_HEADLINE_RATE_SQL),
     (H.top_sources_by_headlines, H.TOP_SOURCES_SQL),
+    (H.word_counts_by_tagger, H.WORD_COUNTS_BY_TAGGER_SQL),
+    (H.feed_sentiment_by_model, H.FEED_SENTIMENT_BY_MODEL_SQL),
+    (H.headline_spread, H.HEADLINE_SPREAD_SQL),
+    (H.late_record_report, H.LATE_RECORD_REPORT_SQL),
 ]
 
 
@@ -77,35 +81,32 @@ def test_callers_extractor(spark):
     assert got == ["alpha", "beta"]
 
 
-def test_spread_only_touches_narrow_scans(spark):
-    from tidewire.sources.tables import spread
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism + 4)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_tables_are_dealt_out_anew_only_on_request(spark, small_dir):
+    from tidewire.sources.tables import read_table
+    assert read_table(spark, small_dir, "wire_records").rdd.getNumPartitions() == 1
+    assert read_table(spark, small_dir, "wire_records", 5).rdd.getNumPartitions() == 5
 
 
-def test_heavy_hitters_with_small_segments(spark):
-    import random
-
+def test_heavy_hitters_of_very_many_words(spark):
     from tidewire.operators.sketches import heavy_hitters
-    rng = random.Random(5)
-    words = [f"w{int(rng.paretovariate(1.2))}" for _ in range(20000)] + ["hot"] * 7000
-    rng.shuffle(words)
-    df = spark.createDataFrame([(w,) for w in words], "word string").repartition(4)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
-    try:
-        got = {r.word: r.est_count for r in heavy_hitters(df, "word", capacity=20, max_rows=15,
-                                                          segment_distinct=40).collect()}
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    exact = {}
-    for w in words:
-        exact[w] = exact.get(w, 0) + 1
-    n = len(words)
-    assert len(got) <= 15 and "hot" in got
-    for w, c in exact.items():
-        if c * 10 >= n:
-            assert w in got
-    for w, est in got.items():
-        assert exact[w] <= est <= exact[w] + n / 21
+    rare = spark.range(300_000).selectExpr("concat('w', id % 150000) AS word")
+    common = spark.range(1, 400).selectExpr("concat('c', id) AS word", "explode(sequence(1, cast(200000 / id AS int)))").select("word")
+    words = rare.unionByName(common).repartition(7)
+    exact = {r.word: r["count"] for r in words.groupBy("word").count().collect()}
+    n = sum(exact.values())
+    got = {r.word: r.est_count for r in heavy_hitters(words, "word").collect()}
+    assert len(exact) > 100_000 and len(got) <= 1000
+    assert {w for w, c in exact.items() if c * 500 >= n} <= set(got)
+    assert all(exact[w] <= est <= exact[w] + n / 1000 for w, est in got.items())
+
+
+def test_very_long_runs_of_capitalised_words(spark):
+    from tidewire.streaming.operators import entity_count_updates
+    wire = spark.createDataFrame([(None, ("Word " * 50_000).encode())], "key binary, value binary")
+    assert [(r.word, r["count"]) for r in entity_count_updates(wire).collect()] == [("word", 50_000)]
+
+
+def test_callers_tagger_feeds_the_counts(spark):
+    text = spark.createDataFrame([("U.S. and K&M Freight meet Jean-Luc; K&M Freight waits",)], "text string")
+    got = {r.word: r["count"] for r in count_entity_words(text, extractor=punctuated_entities).collect()}
+    assert got == {"us": 1, "km": 1, "freight": 1, "jeanluc": 1}

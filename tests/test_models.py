@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -93,7 +95,7 @@ def test_save_and_reload_in_new_session(spark, tmp_path):
 
 def test_predict_with_saved_model(spark, small_dir):
     trained = M.train_sentiment(spark, small_dir)
-    from_saved = M.predict_sentiment(spark, small_dir, model_path=f"{trained.folder}/model")
+    from_saved = M.predict_sentiment(spark, small_dir, model=f"{trained.folder}/model")
     labels = set(labels_of(trained.model))
     rows = from_saved.collect()
     assert rows and all(len(r.sentiment) == 1 and r.sentiment[0] in labels for r in rows)
@@ -123,13 +125,34 @@ def test_token_lookup_same_by_broadcast_or_shuffle(spark):
     by_broadcast = embed_tokens(texts, table)
     assert "BroadcastHashJoin" in by_broadcast._jdf.queryExecution().executedPlan().toString()
     broadcast_rows = rows(by_broadcast)
-    # without the hint and without Spark's own size-based broadcast, the lookup is a shuffle join
+    # without Spark's size-based broadcast, the lookup is a shuffle join
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        by_shuffle = embed_tokens(texts, table, broadcast_max_rows=0)
+        by_shuffle = embed_tokens(texts, table)
         assert "BroadcastHashJoin" not in by_shuffle._jdf.queryExecution().executedPlan().toString()
         shuffle_rows = rows(by_shuffle)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert broadcast_rows == shuffle_rows
     assert any(r[3] is None for r in shuffle_rows)
+
+
+def test_scoring_with_a_callers_model_writes_nothing(spark, small_dir, tmp_path):
+    from tidewire.session import shared_dir
+    before = sorted(os.listdir(f"{shared_dir(spark).removeprefix('file:')}/tidewire")) if os.path.isdir(
+        f"{shared_dir(spark).removeprefix('file:')}/tidewire") else []
+    by_length = F.pandas_udf(lambda texts: texts.str.len().gt(40).map({True: "long", False: "short"}), "string", F.PandasUDFType.SCALAR)
+    for job, column in ((M.predict_sentiment, "sentiment"), (M.predict_bias, "bias_rating"), (M.predict_category, "category")):
+        rows = job(spark, small_dir, model=by_length).filter(F.length("heading") > 0).collect()
+        label = lambda r: r[column] if column == "category" else r[column][0]
+        assert all(label(r) in ("long" if len(r.heading) > 40 else "short", "General") for r in rows)
+    after = sorted(os.listdir(f"{shared_dir(spark).removeprefix('file:')}/tidewire")) if before else []
+    assert after == before
+
+
+def test_topic_model_reads_whole_texts(spark):
+    filler = " ".join(f"word{i % 50}" for i in range(600))
+    rows = [(t, f"{filler} {w} {w} {w}") for t, w in (("ARTS", "gallery"), ("SPORTS", "playoff")) for _ in range(30)]
+    model = fit_text_classifier(spark.createDataFrame(rows, "label string, text string"))
+    got = {r.text[-7:]: r.prediction for r in score(model, spark.createDataFrame([(r[1],) for r in rows], "text string")).collect()}
+    assert got == {"gallery": "ARTS", "playoff": "SPORTS"}

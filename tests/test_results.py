@@ -20,6 +20,9 @@ CASES = [
     (R.holdout_confusion, R.CONFUSION_MATRIX_SQL),
     (R.holdout_report, R.CLASSIFICATION_REPORT_SQL),
     (R.top_labels, R.TOP_LABEL_SQL),
+    (R.source_category_share, R.SOURCE_CATEGORY_SHARE_SQL),
+    (R.sentiment_by_entity_word, R.SENTIMENT_BY_ENTITY_WORD_SQL),
+    (R.outlet_bias_comparison, R.OUTLET_BIAS_COMPARISON_SQL),
 ]
 
 
@@ -56,3 +59,12 @@ def test_encode_json_leaves_out_null_fields(spark):
                                "bias_rating array<string>")
     value = encode_json(df, ["source", "heading", "sentiment", "category", "bias_rating"]).first().value
     assert value == '{"heading":"Rome hosts talks","sentiment":["neutral"],"category":"General","bias_rating":["center"]}'
+
+
+def test_only_single_objects_are_messages(spark):
+    one = '{"word":"a","count":1}'
+    good = [one, f" {one}\n", '{"heading":"} ] x"}']
+    bad = [f"{one} trailing", f"{one}{one}", f"{one},{one}", f"{one}] x", f"{one}}} x", f'{one},"k":1', "", "null", "3", None]
+    df = spark.createDataFrame([(k, v) for k, v in enumerate([*good, *bad])], "id int, value string")
+    kinds = {r.id: r.kind for r in decode_results(df, keep=("id",)).collect()}
+    assert [kinds[k] for k in range(len(kinds))] == ["count", "count", "headline"] + ["bad"] * len(bad)

@@ -2,8 +2,7 @@
 
 The fitted model is a ``PipelineModel`` of JVM transformers only: null text
 becomes empty, a regex tokenizer gives lower-case word tokens, bigrams are
-added, terms seen in at least two training texts (at most ``num_features`` of
-them, the most frequent) become a count vector, a head predicts a
+added, terms seen in at least two training texts become a count vector, a head predicts a
 label index and ``IndexToString`` turns it back into the label. It carries no
 label indexer, so it scores unlabelled frames, batch or streaming, and saves
 and loads as one directory.
@@ -34,22 +33,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewire.functions.text import TOKEN_PATTERN
+from tidewire.operators.ordering import at_most
 
 TOKENS = "_tokens"
-INTERMEDIATES = ["_text", "_all_tokens", "_tokens", "_bigrams", "_terms", "_tf", "_features", "_raw", "_probability",
+# The vocabulary has no limit of its own; the number of rows that a fit may use bounds it.
+_ALL_TERMS = (1 << 31) - 1
+MAX_FIT_ROWS = 1_000_000
+INTERMEDIATES = ["_text", "_tokens", "_bigrams", "_terms", "_tf", "_features", "_raw", "_probability",
                  "_pred_index", "_label_index"]
 
 
-def feature_stages(text_col: str, head: str, num_features: int, max_tokens: int | None,
-                   vector_size: int) -> list:
+def feature_stages(text_col: str, head: str, vector_size: int) -> list:
     stages: list = [
         SQLTransformer(statement=f"SELECT *, coalesce(`{text_col}`, '') AS _text FROM __THIS__"),
-        RegexTokenizer(inputCol="_text", outputCol="_all_tokens" if max_tokens else TOKENS, pattern=TOKEN_PATTERN,
+        RegexTokenizer(inputCol="_text", outputCol=TOKENS, pattern=TOKEN_PATTERN,
                        gaps=False, toLowercase=True, minTokenLength=1),
     ]
-    if max_tokens:
-        stages.append(SQLTransformer(
-            statement=f"SELECT *, slice(_all_tokens, 1, {int(max_tokens)}) AS {TOKENS} FROM __THIS__"))
     if head == "perceptron":
         stages.append(Word2Vec(inputCol=TOKENS, outputCol="_features", vectorSize=vector_size, minCount=1,
                                seed=7, maxIter=3))
@@ -57,7 +56,7 @@ def feature_stages(text_col: str, head: str, num_features: int, max_tokens: int
     stages += [
         NGram(n=2, inputCol=TOKENS, outputCol="_bigrams"),
         SQLTransformer(statement=f"SELECT *, concat({TOKENS}, _bigrams) AS _terms FROM __THIS__"),
-        CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=num_features, minDF=2.0),
+        CountVectorizer(inputCol="_terms", outputCol="_tf", vocabSize=_ALL_TERMS, minDF=2.0),
     ]
     stages.append(IDF(inputCol="_tf", outputCol="_features", minDocFreq=2))
     return stages
@@ -78,13 +77,14 @@ def _head(head: str, n_labels: int, vector_size: int):
 
 def fit_text_classifier(train: DataFrame, text_col: str = "text", label_col: str = "label",
                         prediction_col: str = "prediction", head: str = "logistic",
-                        num_features: int | None = None, max_tokens: int | None = None,
-                        vector_size: int = 64) -> PipelineModel:
-    """Fit on labelled rows (null labels are skipped); labels are indexed in code-point order."""
-    num_features = num_features or 1 << 18
-    labelled = train.filter(F.col(label_col).isNotNull())
+                        vector_size: int = 64, max_rows: int = MAX_FIT_ROWS) -> PipelineModel:
+    """Fit on labelled rows (null labels are skipped); labels are indexed in code-point order.
+
+    About ``max_rows`` rows are used at most, chosen by a hash of text and label.
+    """
+    labelled = at_most(train.filter(F.col(label_col).isNotNull()), max_rows, [text_col, label_col])
     indexer = StringIndexer(inputCol=label_col, outputCol="_label_index", stringOrderType="alphabetAsc").fit(labelled)
-    features = Pipeline(stages=feature_stages(text_col, head, num_features, max_tokens, vector_size)).fit(labelled)
+    features = Pipeline(stages=feature_stages(text_col, head, vector_size)).fit(labelled)
     prepared = features.transform(indexer.transform(labelled)).select("_features", "_label_index").cache()
     try:
         classifier = _head(head, len(indexer.labels), vector_size).fit(prepared)

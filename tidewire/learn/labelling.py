@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import RegexTokenizer, SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.text import TOKEN_PATTERN
 from tidewire.learn.classifier import INTERMEDIATES, score
 
+# A fitted classifier, or any function from a text column to a label column, such as a pandas UDF.
+Labeller = PipelineModel | Callable[[Column], Column]
+
 # Topic given to a headline the topic model cannot score.
 FALLBACK_CATEGORY = "General"
 
 
-def attach_sentiment(df: DataFrame, model: PipelineModel) -> DataFrame:
+def _predict(model: Labeller, df: DataFrame) -> DataFrame:
+    return score(model, df) if isinstance(model, PipelineModel) else df.withColumn("prediction", model(F.col("text")))
+
+
+def attach_sentiment(df: DataFrame, model: Labeller) -> DataFrame:
     """Add ``sentiment`` as a one-label array, keeping the wire shape of the result topic."""
-    return score(model, df).withColumn("sentiment", F.array("prediction")).drop("prediction")
+    return _predict(model, df).withColumn("sentiment", F.array("prediction")).drop("prediction")
 
 
-def attach_bias(df: DataFrame, model: PipelineModel) -> DataFrame:
+def attach_bias(df: DataFrame, model: Labeller) -> DataFrame:
     """Add ``bias_rating`` as a one-label array."""
-    return score(model, df).withColumn("bias_rating", F.array("prediction")).drop("prediction")
+    return _predict(model, df).withColumn("bias_rating", F.array("prediction")).drop("prediction")
 
 
-def attach_category(df: DataFrame, model: PipelineModel, fallback: str = FALLBACK_CATEGORY) -> DataFrame:
+def attach_category(df: DataFrame, model: Labeller, fallback: str = FALLBACK_CATEGORY) -> DataFrame:
     """Add the top ``category``; text that is null or has no letter or digit gets the fallback."""
     scorable = F.col("text").isNotNull() & F.col("text").rlike(TOKEN_PATTERN)
-    scored = score(model, df)
+    scored = _predict(model, df)
     return (scored.withColumn("category", F.when(scorable, F.coalesce("prediction", F.lit(fallback)))
                               .otherwise(F.lit(fallback))).drop("prediction"))
 
@@ -54,7 +63,7 @@ def _tokenizes_alike(models: list[PipelineModel], positions: list[int | None]) -
     return all(signature(m, p) == first for m, p in zip(models[1:], positions[1:]))
 
 
-def attach_labels(df: DataFrame, sentiment: PipelineModel, bias: PipelineModel, category: PipelineModel,
+def attach_labels(df: DataFrame, sentiment: Labeller, bias: Labeller, category: Labeller,
                   fallback: str = FALLBACK_CATEGORY) -> DataFrame:
     """Add ``sentiment``, ``bias_rating`` and ``category`` with one tokenization per headline.
 
@@ -65,7 +74,7 @@ def attach_labels(df: DataFrame, sentiment: PipelineModel, bias: PipelineModel,
     either way.
     """
     models = [sentiment, bias, category]
-    positions = [_tokenizer_index(m) for m in models]
+    positions = [_tokenizer_index(m) if isinstance(m, PipelineModel) else None for m in models]
     if not _tokenizes_alike(models, positions):
         return attach_category(attach_bias(attach_sentiment(df, sentiment), bias), category, fallback)
     shared = "_shared_tokens"

@@ -1,9 +1,8 @@
 """Static word vectors: fit, per-token lookup and per-text pooling.
 
 Word2Vec learns one vector per word from tokenised training texts. A token
-lookup is a join against the vector table; the table is broadcast only after
-its row count is checked, otherwise it is a shuffle join (adaptive execution
-splits hot tokens). Pooling per text uses ``Word2VecModel.transform``, which
+lookup is a join against the vector table; Spark broadcasts the table if it is
+below the session's size limit, and else splits the partitions of hot tokens. Pooling per text uses ``Word2VecModel.transform``, which
 averages inside each row and needs no shuffle.
 """
 
@@ -15,11 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.text import word_tokens
-from tidewire.operators.labels import broadcast_if_small
+from tidewire.operators.ordering import at_most
 
-# Above this vocabulary size (about 30 MB of 64-float vectors) the vector table is
-# joined by shuffle, where adaptive execution splits partitions of hot tokens.
-VECTOR_BROADCAST_MAX_ROWS = 100_000
+# Word2Vec holds its vocabulary on the driver while it fits; this many texts bound it.
+MAX_FIT_TEXTS = 2_000_000
 
 
 def tokenize(df: DataFrame, text_col: str = "text", out_col: str = "tokens", max_tokens: int | None = None) -> DataFrame:
@@ -29,9 +27,9 @@ def tokenize(df: DataFrame, text_col: str = "text", out_col: str = "tokens", max
 
 
 def fit_word_vectors(texts: DataFrame, text_col: str = "text", vector_size: int = 64, min_count: int = 2,
-                     seed: int = 42, partitions: int | None = None) -> Word2VecModel:
-    """Fit Word2Vec on the tokens of every text."""
-    tokens = tokenize(texts.select(text_col), text_col).select("tokens")
+                     seed: int = 42, partitions: int | None = None, max_texts: int = MAX_FIT_TEXTS) -> Word2VecModel:
+    """Fit Word2Vec on the tokens of the texts, of about ``max_texts`` of them at most, chosen by hash."""
+    tokens = tokenize(at_most(texts.select(text_col), max_texts, [text_col]), text_col).select("tokens")
     w2v = Word2Vec(inputCol="tokens", outputCol="vector", vectorSize=vector_size, minCount=min_count, seed=seed,
                    maxIter=1, numPartitions=partitions or max(1, texts.sparkSession.sparkContext.defaultParallelism))
     return w2v.fit(tokens)
@@ -43,10 +41,10 @@ def vector_table(model: Word2VecModel) -> DataFrame:
 
 
 def embed_tokens(texts: DataFrame, vectors: DataFrame, text_col: str = "text",
-                 keep: tuple[str, ...] = (), broadcast_max_rows: int = VECTOR_BROADCAST_MAX_ROWS) -> DataFrame:
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per token of each text with its vector; tokens outside the vocabulary get null."""
     tokens = tokenize(texts, text_col).select(*keep, text_col, F.posexplode("tokens").alias("position", "token"))
-    lookup = broadcast_if_small(vectors, broadcast_max_rows).withColumnRenamed("word", "token")
+    lookup = vectors.withColumnRenamed("word", "token")
     return tokens.join(lookup, "token", "left").select(*keep, text_col, "position", "token", "vector")
 
 

@@ -33,25 +33,28 @@ def extract_entities(df: DataFrame, text_col: str = "text", out_col: str = "enti
     return df.withColumn(out_col, found)
 
 
-def explode_entity_words(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (row, distinct entity, word position).
+def explode_entity_words(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] = (),
+                         extractor: Extractor | None = None) -> DataFrame:
+    """One row per (row, distinct entity, word position); ``extractor`` as in ``extract_entities``.
 
     Two ``explode``s (entities, then the words of each) rather than one over
     a nested array expression, so the whole stage stays in generated code.
     """
-    ents = df.select(*keep, F.explode(entities(text_col)).alias("_entity"))
+    found = entities(text_col) if extractor is None else F.array_distinct(extractor(F.col(text_col)))
+    ents = df.select(*keep, F.explode(found).alias("_entity"))
     words = ents.select(*keep, F.explode(F.split(normalize_entity_text(F.col("_entity")), " ")).alias("word"))
     return words.filter(F.col("word") != "")
 
 
-def count_entity_words(df: DataFrame, text_col: str = "text") -> DataFrame:
+def count_entity_words(df: DataFrame, text_col: str = "text", extractor: Extractor | None = None) -> DataFrame:
     """Occurrences of each entity word over all rows: (word, count)."""
-    return explode_entity_words(df, text_col).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return explode_entity_words(df, text_col, extractor=extractor).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def entity_words_by_source(df: DataFrame, text_col: str = "text", source_col: str = "source") -> DataFrame:
+def entity_words_by_source(df: DataFrame, text_col: str = "text", source_col: str = "source",
+                           extractor: Extractor | None = None) -> DataFrame:
     """Occurrences of each entity word per source: (source, word, count)."""
-    return (explode_entity_words(df, text_col, keep=(source_col,))
+    return (explode_entity_words(df, text_col, keep=(source_col,), extractor=extractor)
             .groupBy(source_col, "word").agg(F.count(F.lit(1)).alias("count")))
 
 

@@ -5,15 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A dictionary above this many labels is joined by shuffle instead of broadcast.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it below ``max_rows``."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def build_label_dictionary(df: DataFrame, label_col: str = "label") -> DataFrame:
     """Distinct labels with dense ids from 0 in code-point order.
 
@@ -27,7 +18,7 @@ def build_label_dictionary(df: DataFrame, label_col: str = "label") -> DataFrame
 
 def encode_labels(df: DataFrame, dictionary: DataFrame, label_col: str = "label") -> DataFrame:
     """Replace each label by its dictionary id; an unseen label fails the job."""
-    joined = df.join(broadcast_if_small(dictionary).withColumnRenamed("label", label_col), label_col, "left")
+    joined = df.join(dictionary.withColumnRenamed("label", label_col), label_col, "left")
     checked = F.when(F.col("label_id").isNull(),
                      F.raise_error(F.concat(F.lit("label not in dictionary: "),
                                             F.coalesce(F.col(label_col), F.lit("NULL")))))

@@ -22,6 +22,12 @@ def with_split(df: DataFrame, text_col: str, seed: int = 2018, train_share: int
             .withColumn("split", F.when(F.col("bucket") < train_share, "train").otherwise("test")))
 
 
+def at_most(df: DataFrame, rows: int, cols: list[str]) -> DataFrame:
+    """About ``rows`` rows of a larger frame, or all of a smaller one, chosen by a hash of the given columns."""
+    share = min(1.0, rows / max(df.count(), 1))
+    return df.filter(F.pmod(F.xxhash64(*cols), F.lit(1 << 30)) < F.lit(round(share * (1 << 30))))
+
+
 def number_rows(df: DataFrame, order: list, position_col: str = "position") -> DataFrame:
     """Number rows 1..n in the given order without funnelling them through one task.
 

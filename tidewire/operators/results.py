@@ -17,11 +17,18 @@ def decode_results(df: DataFrame, value_col: str = "value", keep: tuple[str, ...
     """Parse each message into typed fields and a ``kind``.
 
     ``kind`` is 'count' for an object with a non-null ``word``, 'headline' for
-    any other object and 'bad' when the value is not a JSON object; every field
+    any other object and 'bad' when the value is not one JSON object; every field
     of a bad message is null. Parsing goes through the VARIANT type, so JSON
     escapes decode and an absent field is simply null.
+
+    The parser stops after the first value and ignores what follows. The
+    message is therefore parsed inside an array and inside an object: text
+    after the value breaks at least one of the two.
     """
-    v = F.try_parse_json(F.col(value_col))
+    value = F.col(value_col)
+    in_array = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
+    v = F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.v", "variant"))
     is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
     obj = F.when(is_object, v)
 

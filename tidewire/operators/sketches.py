@@ -1,80 +1,19 @@
-"""Bounded-memory frequency summaries.
-
-``heavy_hitters`` finds the most frequent values of a column with one pass
-and no global hash table: every task counts its rows exactly in segments of
-at most ``segment_distinct`` distinct values, reduces each segment to its
-``capacity`` largest counters plus a floor (a mergeable top-k summary), and
-only those summaries are shuffled and merged.
-
-Guarantee, with N the number of input rows and k the capacity: each reported
-estimate is at least the true count and at most true count + N/(k+1), and
-every value whose true count exceeds N/(k+1) is a candidate. A segment of n
-rows has a floor of at most n/(k+1), because k+1 of its values reach it; the
-floors of all segments therefore add up to at most N/(k+1).
-"""
+"""Bounded-memory frequency summaries."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.session import shared_dir
-
-_SUMMARY_SCHEMA = "item string, c long, floor long"
-
-# The functions below run inside Spark tasks. Pickling this module by value
-# ships their code with the task, so executors need only pandas and the
-# standard library, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _segment_summary(counts: pd.Series, capacity: int) -> list[pd.DataFrame]:
-    """The ``capacity`` largest counters of one exactly counted segment, and the segment's floor row."""
-    counts = counts.astype("int64").sort_values(ascending=False, kind="stable")
-    kept = counts.iloc[:capacity]
-    # Every value not kept here occurred at most `floor` times in this segment.
-    floor = int(counts.iloc[capacity]) if len(counts) > capacity else 0
-    return [pd.DataFrame({"item": kept.index.astype(str), "c": kept.values, "floor": floor}),
-            pd.DataFrame({"item": [None], "c": [0], "floor": [floor]})]
-
-
-def _summarize(column: str, capacity: int, segment_distinct: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch[column].value_counts(), fill_value=0)
-            if len(counts) > segment_distinct:
-                yield from _segment_summary(counts, capacity)
-                counts = pd.Series(dtype="int64")
-        if len(counts):
-            yield from _segment_summary(counts, capacity)
-    return summarize
-
 
-def heavy_hitters(df: DataFrame, column: str, capacity: int = 2000, max_rows: int = 1000,
-                  est_col: str = "est_count", segment_distinct: int = 100_000) -> DataFrame:
-    """Approximate counts of the most frequent values of ``column``.
+def heavy_hitters(df: DataFrame, column: str, max_rows: int = 1000, tracked: int = 10_000,
+                  est_col: str = "est_count") -> DataFrame:
+    """Approximate counts of the most frequent values of ``column``, at most ``max_rows`` of them.
 
-    Each task counts its values exactly, segment by segment, and keeps each
-    segment's ``capacity`` largest counters plus the largest count it dropped
-    (its floor). A value's estimate is the sum over segments of its kept
-    count, or of that segment's floor where it was not kept, which can only
-    overstate. The merged candidates are checkpointed so the floor total and
-    the ranking read the same summary.
+    Each task keeps a summary of at most ``tracked`` values, and only the
+    summaries are merged. An estimate is never below the true count. With N
+    rows it exceeds it by less than 4 N / ``tracked``, and no value that is more
+    frequent than that is missed.
     """
-    shared_dir(df.sparkSession)  # checkpoint() below needs the shared folder set
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _summarize(column, capacity, segment_distinct), _SUMMARY_SCHEMA)
-    merged = (summaries.groupBy("item")
-              .agg(F.sum(F.col("c") - F.col("floor")).alias("partial"), F.sum("floor").alias("floors"))
-              .checkpoint())
-    floor_total = merged.filter(F.col("item").isNull()).select("floors").first()
-    floor_total = int(floor_total[0] or 0) if floor_total else 0
-    estimates = (merged.filter(F.col("item").isNotNull())
-                 .select(F.col("item").alias(column), (F.col("partial") + F.lit(floor_total)).alias(est_col)))
-    return estimates.orderBy(F.col(est_col).desc(), F.col(column).asc()).limit(max_rows)
+    top = df.select(F.expr(f"approx_top_k(`{column}`, {int(max_rows)}, {int(tracked)})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias(column), F.col("t.count").alias(est_col))

@@ -14,6 +14,7 @@ from tidewire.operators.ordering import seeded_order, with_split
 from tidewire.operators.wire import publish_records, to_wire_records
 from tidewire.session import run_dir
 from tidewire.sources.delimited import (
+    read_corpus_shards,
     read_delimited_corpus,
     read_headerless_csv,
     read_inferred_csv,
@@ -38,6 +39,17 @@ def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "corpus_shards")
 
 
+def merge_scraped_shards(spark: SparkSession, paths: list[str], out: str) -> DataFrame:
+    """Merge the scraper's CSV files by column name and save the corpus as Parquet and as '|'-separated text."""
+    names = ["url", "date", "title", "tags", "heading", "source", "text", "bias_rating"]
+    schema = T.StructType([T.StructField("unnamed_0", T.LongType()), *(T.StructField(n, T.StringType()) for n in names)])
+    merged = read_corpus_shards(spark, paths, schema).withColumnRenamed("tags", "tags_json")
+    merged.write.parquet(f"{out}/corpus")
+    corpus = spark.read.parquet(f"{out}/corpus")
+    write_corpus_csv(corpus, f"{out}/csv", sep="|")
+    return corpus
+
+
 def clean_corpus(corpus: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """Drop rows without a heading, parse dates, keep rows dated before the cutoff."""
     with_heading = drop_incomplete_rows(corpus, ["heading"]).filter(F.col("heading") != "")

@@ -7,10 +7,13 @@ views named like the tables; the tests run both and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewire.functions.text import punctuated_entities, utf8_text
+from tidewire.learn.labelling import Labeller, attach_sentiment
 from tidewire.operators.entities import (
+    Extractor,
     count_entity_words,
     encode_word_counts,
     entity_words_by_source,
@@ -66,7 +69,7 @@ def word_count_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_entity_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heavy-hitter entity words with overestimated counts at bounded memory."""
     words = explode_entity_words(decoded_wire(spark, tables_dir))
-    return heavy_hitters(words, "word", capacity=2000, max_rows=1000, est_col="est_count")
+    return heavy_hitters(words, "word", max_rows=1000)
 
 
 def first_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,6 +96,60 @@ def top_sources_by_headlines(spark: SparkSession, tables_dir: str, k: int = 20)
     return rank_by_count(counts, key="source", count_col="headlines", k=k)
 
 
+def word_counts_by_tagger(spark: SparkSession, tables_dir: str, tagger: Extractor = punctuated_entities) -> DataFrame:
+    """Entity word counts with the caller's own tagger; the default keeps names such as 'K&M Freight' whole."""
+    return count_entity_words(decoded_wire(spark, tables_dir), extractor=tagger)
+
+
+def tone_of(text: Column) -> Column:
+    """'positive' if a headline has more words of progress than of setback, 'negative' if fewer, else 'neutral'."""
+    count = lambda words: F.regexp_count(text, F.lit(f"(?i)(?<![a-z])(?:{words})(?![a-z])"))
+    good, bad = count("approves|backs|boosts|expands|revives"), count("cuts|delays|halts|rejects|scraps")
+    return F.when(good > bad, "positive").when(good < bad, "negative").otherwise("neutral")
+
+
+def feed_sentiment_by_model(spark: SparkSession, tables_dir: str, model: Labeller = tone_of) -> DataFrame:
+    """Every headline with a sentiment from the caller's own model; the default is a word list."""
+    wire = decoded_wire(spark, tables_dir).filter(F.col("text").isNotNull())
+    return attach_sentiment(wire, model).select("source", F.col("text").alias("heading"), "sentiment")
+
+
+def headline_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headlines that several outlets carry: who was first, when, and how many carried them."""
+    wire = decoded_wire(spark, tables_dir, keep=("kafka_ts",)).filter(
+        ~F.col("text").contains("[Removed]") & ~F.col("source").isin("key", "user"))
+    headline = F.trim(F.regexp_replace(F.lower("text"), "[ \\t\\r\\n\\x{A0}]+", " "))
+    pairs = (wire.select(headline.alias("headline"), F.lower("source").alias("source"), "kafka_ts").filter("headline <> ''")
+             .groupBy("headline", "source").agg(F.min("kafka_ts").alias("ts")))
+    first = F.min(F.struct("ts", "source"))
+    spread = pairs.groupBy("headline").agg(first.alias("first"), F.count(F.lit(1)).alias("sources"))
+    return spread.filter("sources > 1").select(
+        "headline", F.col("first.source").alias("first_source"), F.col("first.ts").alias("first_seen"), "sources")
+
+
+def late_record_report(spark: SparkSession, tables_dir: str, offsets_per_block: int = 1_000_000) -> DataFrame:
+    """Late records per source and band of lateness, to size watermarks.
+
+    A record is late if a record with a smaller offset of its partition has a
+    later time. Offsets are taken in blocks: the latest time before a block
+    comes from one row per block, so a long partition is not one task's work.
+    """
+    ids = ["topic", "kafka_partition"]
+    records = (read_table(spark, tables_dir, "wire_records").select(*ids, "kafka_offset", "kafka_ts", utf8_text("key").alias("source"))
+               .dropDuplicates([*ids, "kafka_offset"])
+               .withColumn("block", F.floor(F.col("kafka_offset") / offsets_per_block)))
+    before = Window.partitionBy(*ids).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (records.groupBy(*ids, "block").agg(F.max("kafka_ts").alias("latest"))
+              .select(*ids, "block", F.max("latest").over(before).alias("latest_before")))
+    within = Window.partitionBy(*ids, "block").orderBy("kafka_offset").rowsBetween(Window.unboundedPreceding, -1)
+    late_by = F.greatest("latest_before", F.max("kafka_ts").over(within)) - F.col("kafka_ts")
+    hours = lambda n: F.expr(f"INTERVAL '{n}' HOUR")
+    band = (F.when(F.col("late_by") < F.expr("INTERVAL '1' MINUTE"), "under 1 minute").when(F.col("late_by") < hours(1), "1 minute to 1 hour")
+            .when(F.col("late_by") < hours(24), "1 to 24 hours").when(F.col("late_by") < hours(72), "24 to 72 hours").otherwise("over 72 hours"))
+    return (records.join(blocks, [*ids, "block"]).withColumn("late_by", late_by).filter(F.col("late_by") > F.expr("INTERVAL '0' SECOND"))
+            .groupBy("source", band.alias("band")).agg(F.count(F.lit(1)).alias("records")))
+
+
 # DuckDB has no lenient UTF-8 decoder, so the check SQL repairs bytes itself:
 # each well-formed sequence is kept and each other byte becomes U+FFFD.
 def _duck_utf8(col: str) -> str:
@@ -163,3 +220,26 @@ c AS (SELECT source, count(DISTINCT value) AS headlines
       FROM decoded WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY source)
 SELECT CAST(row_number() OVER (ORDER BY headlines DESC, source) AS INTEGER) AS rank, source, headlines
 FROM c ORDER BY headlines DESC, source LIMIT 20"""
+
+WORD_COUNTS_BY_TAGGER_SQL = ENTITY_WORD_COUNTS_SQL.replace(r"[\p{L}\p{N}]*", r"[\p{L}\p{N}.&''-]*")
+
+FEED_SENTIMENT_BY_MODEL_SQL = f"""WITH {_DECODED_SQL},
+w AS (SELECT source, text, list_transform(regexp_extract_all(text, '[A-Za-z]+'), lambda x: lower(x)) AS words FROM decoded WHERE text IS NOT NULL),
+n AS (SELECT source, text, len(list_filter(words, lambda x: x IN ('approves', 'backs', 'boosts', 'expands', 'revives')))
+             - len(list_filter(words, lambda x: x IN ('cuts', 'delays', 'halts', 'rejects', 'scraps'))) AS tone FROM w)
+SELECT source, text AS heading, [CASE WHEN tone > 0 THEN 'positive' WHEN tone < 0 THEN 'negative' ELSE 'neutral' END] AS sentiment FROM n"""
+
+HEADLINE_SPREAD_SQL = f"""WITH {_DECODED_SQL},
+h AS (SELECT trim(regexp_replace(lower(text), '[ \\t\\r\\n\\x{{A0}}]+', ' ', 'g')) AS headline, lower(source) AS source, kafka_ts
+      FROM decoded WHERE text NOT LIKE '%[Removed]%' AND source NOT IN ('key', 'user'))
+SELECT headline, arg_min(source, (kafka_ts, source)) AS first_source, min(kafka_ts) AS first_seen, count(DISTINCT source) AS sources
+FROM h WHERE headline <> '' GROUP BY headline HAVING count(DISTINCT source) > 1"""
+
+LATE_RECORD_REPORT_SQL = f"""WITH r AS (
+  SELECT topic, kafka_partition, kafka_offset, any_value(kafka_ts) AS ts, first(key) AS key FROM wire_records GROUP BY ALL),
+l AS (SELECT {_duck_utf8('key')} AS source, max(ts) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - ts AS late FROM r)
+SELECT source, CASE WHEN late < INTERVAL 1 MINUTE THEN 'under 1 minute' WHEN late < INTERVAL 1 HOUR THEN '1 minute to 1 hour'
+       WHEN late < INTERVAL 24 HOUR THEN '1 to 24 hours' WHEN late < INTERVAL 72 HOUR THEN '24 to 72 hours' ELSE 'over 72 hours' END AS band,
+       count(*) AS records
+FROM l WHERE late > INTERVAL 0 SECOND GROUP BY ALL"""

@@ -3,7 +3,8 @@
 Each training job fits on its training rows only, evaluates on held-out rows,
 writes the label counts, the report and the fitted model under its output
 folder, and returns the scored hold-out rows. The scoring jobs fit the same
-models and label the decoded headlines of the wire.
+models, without the evaluation, or load a saved or a caller's own one, and
+label the decoded headlines of the wire.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.learn.classifier import fit_text_classifier, score
-from tidewire.learn.labelling import attach_bias, attach_category, attach_sentiment
+from tidewire.learn.labelling import Labeller, attach_bias, attach_category, attach_sentiment
 from tidewire.operators.evaluate import accuracy, classification_report
 from tidewire.operators.labels import build_label_dictionary, label_counts
 from tidewire.operators.ordering import with_split
 from tidewire.operators.wire import decode_records
-from tidewire.plans.corpus import MAX_TOPIC_TOKENS, SPLIT_SEED, bias_rows, category_rows, sentiment_rows
+from tidewire.plans.corpus import SPLIT_SEED, bias_rows, category_rows, sentiment_rows
 from tidewire.session import run_dir
 from tidewire.sources.tables import read_table
 
@@ -31,15 +32,28 @@ class Trained:
     folder: str
 
 
+def _split(rows: DataFrame) -> DataFrame:
+    """Labelled rows with their split: the stored one if there is one, else by a hash of the text."""
+    rows = rows.filter(F.col("label").isNotNull())
+    return rows if "split" in rows.columns else with_split(rows, "text", SPLIT_SEED)
+
+
+def topic_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_rows(spark, tables_dir).select("split", "label", F.coalesce("text", F.lit("")).alias("text"))
+
+
+def fit_labeller(spark: SparkSession, tables_dir: str, rows) -> PipelineModel:
+    """Fit on the training split of ``bias_rows``, ``sentiment_rows`` or ``topic_rows``, and write nothing."""
+    return fit_text_classifier(_split(rows(spark, tables_dir)).filter(F.col("split") == "train"))
+
+
 def _train_and_evaluate(spark: SparkSession, rows: DataFrame, job: str, out_dir: str | None,
-                        split_by_hash: bool = True, max_tokens: int | None = None,
                         head: str = "logistic") -> Trained:
     """Fit on the training split, score the held-out split, write counts, report and model."""
     out = out_dir or run_dir(spark, job)
-    rows = rows.filter(F.col("label").isNotNull())
-    split = with_split(rows, "text", SPLIT_SEED) if split_by_hash else rows
+    split = _split(rows)
     label_counts(split, ["split", "label"]).write.parquet(f"{out}/label_counts")
-    model = fit_text_classifier(split.filter(F.col("split") == "train"), head=head, max_tokens=max_tokens)
+    model = fit_text_classifier(split.filter(F.col("split") == "train"), head=head)
     model.write().save(f"{out}/model")
     scored = score(model, split.filter(F.col("split") == "test")).select("text", "label", "prediction")
     scored.write.parquet(f"{out}/holdout")
@@ -64,9 +78,7 @@ def train_category(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out = out_dir or run_dir(spark, "train_category_classifier")
     rows = category_rows(spark, tables_dir)
     build_label_dictionary(rows.filter(F.col("split") == "train")).write.parquet(f"{out}/dictionary")
-    return _train_and_evaluate(spark, rows.select("split", "label", F.coalesce("text", F.lit("")).alias("text")),
-                               "train_category_classifier", out, split_by_hash=False,
-                               max_tokens=MAX_TOPIC_TOKENS, head=head)
+    return _train_and_evaluate(spark, topic_rows(spark, tables_dir), "train_category_classifier", out, head=head)
 
 
 def train_bias_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,29 +115,29 @@ def wire_headlines(spark: SparkSession, tables_dir: str, non_null: bool = True)
     return wire.filter(F.col("text").isNotNull()) if non_null else wire
 
 
-def _model(spark: SparkSession, tables_dir: str, train, model_path: str | None) -> PipelineModel:
-    """A saved model when a path is given, else one fitted now on the training table."""
-    if model_path:
-        return PipelineModel.read().session(spark).load(model_path)
-    return train(spark, tables_dir).model
+def _model(spark: SparkSession, tables_dir: str, rows, model: Labeller | str | None) -> Labeller:
+    """The caller's own model or the one saved at the given path, else one fitted now on the training table."""
+    if isinstance(model, str):
+        return PipelineModel.read().session(spark).load(model)
+    return model or fit_labeller(spark, tables_dir, rows)
 
 
-def predict_sentiment(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+def predict_sentiment(spark: SparkSession, tables_dir: str, model: Labeller | str | None = None) -> DataFrame:
     """Each decoded headline with a sentiment label array."""
-    model = _model(spark, tables_dir, train_sentiment, model_path)
+    model = _model(spark, tables_dir, sentiment_rows, model)
     return attach_sentiment(wire_headlines(spark, tables_dir), model).select(
         "source", F.col("text").alias("heading"), "sentiment")
 
 
-def predict_bias(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+def predict_bias(spark: SparkSession, tables_dir: str, model: Labeller | str | None = None) -> DataFrame:
     """Each decoded headline with a bias label array."""
-    model = _model(spark, tables_dir, train_bias, model_path)
+    model = _model(spark, tables_dir, bias_rows, model)
     return attach_bias(wire_headlines(spark, tables_dir), model).select(
         "source", F.col("text").alias("heading"), "bias_rating")
 
 
-def predict_category(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+def predict_category(spark: SparkSession, tables_dir: str, model: Labeller | str | None = None) -> DataFrame:
     """Each decoded headline (null text included) with its top topic or 'General'."""
-    model = _model(spark, tables_dir, train_category, model_path)
+    model = _model(spark, tables_dir, topic_rows, model)
     return attach_category(wire_headlines(spark, tables_dir, non_null=False), model).select(
         "source", F.col("text").alias("heading"), "category")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewire.functions.text import entities, entity_words
 from tidewire.operators.evaluate import (
     accuracy,
     argmax_position,
@@ -12,7 +13,7 @@ from tidewire.operators.evaluate import (
     confusion_counts,
     first_label,
 )
-from tidewire.operators.labels import broadcast_if_small, build_label_dictionary
+from tidewire.operators.labels import build_label_dictionary
 from tidewire.operators.results import decode_results, headline_breakdown, latest_word_counts
 from tidewire.sources.tables import read_table
 
@@ -44,6 +45,36 @@ def sentiment_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return headline_breakdown(decoded, ["category", "sentiment"])
 
 
+def source_category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What share of each source's labelled headlines falls to each topic, for the outlet profile."""
+    pairs = headline_breakdown(decoded_results(spark, tables_dir), ["source", "category"])
+    of_source = F.sum("headlines").over(Window.partitionBy("source"))
+    return pairs.withColumn("share", F.col("headlines") / of_source)
+
+
+def sentiment_by_entity_word(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled headlines per name and sentiment; a headline counts once for each word of its names."""
+    heads = decoded_results(spark, tables_dir).filter((F.col("kind") == "headline") & F.col("heading").isNotNull())
+    words = F.array_distinct(entity_words(entities("heading")))
+    return (heads.select(F.explode(words).alias("word"), first_label("sentiment").alias("sentiment"))
+            .groupBy("word", "sentiment").agg(F.count(F.lit(1)).alias("headlines")))
+
+
+def outlet_bias_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings of each outlet's articles in the corpus beside the labels predicted for its headlines."""
+    outlet = lambda name: F.regexp_replace(F.lower(name), "[^a-z0-9]", "").alias("outlet")
+    rated = read_table(spark, tables_dir, "corpus_shards").select(
+        outlet(F.col("source")), "bias_rating", F.lit(1).alias("rated"), F.lit(0).alias("predicted"))
+    predicted = decoded_results(spark, tables_dir).filter("kind = 'headline'").select(
+        outlet(F.substring_index("source", ".", 1)), first_label("bias_rating").alias("bias_rating"),
+        F.lit(0).alias("rated"), F.lit(1).alias("predicted"))
+    counts = (rated.unionByName(predicted).filter("outlet <> '' AND bias_rating IS NOT NULL").groupBy("outlet", "bias_rating")
+              .agg(F.sum("rated").alias("rated_articles"), F.sum("predicted").alias("predicted_headlines")))
+    of_outlet = Window.partitionBy("outlet")
+    both = (F.sum("rated_articles").over(of_outlet) > 0) & (F.sum("predicted_headlines").over(of_outlet) > 0)
+    return counts.withColumn("both", both).filter("both").drop("both")
+
+
 def scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out rows with a true label, and their first predicted label."""
     return (read_table(spark, tables_dir, "holdout_predictions").filter(F.col("label").isNotNull())
@@ -76,7 +107,7 @@ def top_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "category_rows").filter(F.col("split") == "train"))
     preds = read_table(spark, tables_dir, "holdout_predictions").select(
         "pred_id", first_label("predicted").alias("from_array"), argmax_position("scores").alias("_pos"))
-    lookup = broadcast_if_small(dictionary).select(F.col("label_id").alias("_pos"), F.col("label").alias("from_scores"))
+    lookup = dictionary.select(F.col("label_id").alias("_pos"), F.col("label").alias("from_scores"))
     return preds.join(lookup, "_pos", "left").select("pred_id", "from_array", "from_scores")
 
 
@@ -162,3 +193,25 @@ p AS (
   FROM holdout_predictions
 )
 SELECT pred_id, from_array, dict.label AS from_scores FROM p LEFT JOIN dict ON dict.label_id = p.pos"""
+
+_ONE_OBJECT_SQL = """m AS (
+  SELECT value::JSON AS j FROM (SELECT CASE WHEN json_valid(value) THEN value END AS value FROM result_messages)
+  WHERE json_type(value::JSON) = 'OBJECT' AND value::JSON->>'word' IS NULL)"""
+
+SOURCE_CATEGORY_SHARE_SQL = f"""WITH {_ONE_OBJECT_SQL}
+, p AS (SELECT j->>'source' AS source, j->>'category' AS category, count(*) AS headlines FROM m GROUP BY ALL)
+SELECT source, category, headlines, headlines / sum(headlines) OVER (PARTITION BY source) AS share FROM p"""
+
+SENTIMENT_BY_ENTITY_WORD_SQL = f"""WITH {_ONE_OBJECT_SQL},
+e AS (SELECT row_number() OVER () AS id, j->>'$.sentiment[0]' AS sentiment,
+             unnest(regexp_extract_all(j->>'heading', '\\p{{Lu}}[\\p{{L}}\\p{{N}}]*(?: \\p{{Lu}}[\\p{{L}}\\p{{N}}]*)*')) AS ent FROM m),
+w AS (SELECT DISTINCT id, sentiment, unnest(string_split(regexp_replace(lower(ent), '[^a-z0-9 ]', '', 'g'), ' ')) AS word FROM e)
+SELECT word, sentiment, count(*) AS headlines FROM w WHERE word <> '' GROUP BY ALL"""
+
+OUTLET_BIAS_COMPARISON_SQL = f"""WITH {_ONE_OBJECT_SQL},
+r AS (SELECT regexp_replace(lower(source), '[^a-z0-9]', '', 'g') AS outlet, bias_rating, 1 AS rated, 0 AS predicted FROM corpus_shards
+      UNION ALL SELECT regexp_replace(lower(split_part(j->>'source', '.', 1)), '[^a-z0-9]', '', 'g'), j->>'$.bias_rating[0]', 0, 1 FROM m),
+c AS (SELECT outlet, bias_rating, sum(rated) AS rated_articles, sum(predicted) AS predicted_headlines
+      FROM r WHERE outlet <> '' AND bias_rating IS NOT NULL GROUP BY ALL)
+SELECT outlet, bias_rating, CAST(rated_articles AS BIGINT) AS rated_articles, CAST(predicted_headlines AS BIGINT) AS predicted_headlines
+FROM c WHERE outlet IN (SELECT outlet FROM c GROUP BY outlet HAVING sum(rated_articles) > 0 AND sum(predicted_headlines) > 0)"""

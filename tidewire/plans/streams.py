@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewire.plans.models import train_bias, train_category, train_sentiment
+from tidewire.plans.corpus import bias_rows, sentiment_rows
+from tidewire.plans.models import fit_labeller, topic_rows
 from tidewire.session import run_dir
 from tidewire.sources.tables import read_table, stream_table
 from tidewire.streaming import operators as S
@@ -28,13 +29,16 @@ PAIR = T.StructType([T.StructField("kafka_partition", T.IntegerType()), T.Struct
                      T.StructField("text", T.StringType())])
 VOLUME = T.StructType([T.StructField("source", T.StringType()), T.StructField("records", T.LongType()),
                        T.StructField("headlines", T.LongType())])
+HOURLY = T.StructType([T.StructField("hour", T.TimestampType()), T.StructField("word", T.StringType()),
+                       T.StructField("count", T.LongType())])
 MESSAGE = T.StructType([T.StructField("kind", T.StringType()), T.StructField("value", T.StringType())])
 ENRICHED = T.StructType([T.StructField("source", T.StringType()), T.StructField("heading", T.StringType()),
                          T.StructField("sentiment", T.ArrayType(T.StringType())),
                          T.StructField("category", T.StringType()),
                          T.StructField("bias_rating", T.ArrayType(T.StringType())),
                          T.StructField("value", T.StringType())])
-INDEXED = T.StructType([T.StructField("kafka_offset", T.LongType()), T.StructField("kafka_ts", T.TimestampType()),
+INDEXED = T.StructType([T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
+                        T.StructField("kafka_ts", T.TimestampType()),
                         T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
                         T.StructField("source", T.StringType()), T.StructField("heading", T.StringType()),
                         T.StructField("sentiment", T.ArrayType(T.StringType())),
@@ -42,10 +46,11 @@ INDEXED = T.StructType([T.StructField("kafka_offset", T.LongType()), T.StructFie
                         T.StructField("bias_rating", T.ArrayType(T.StringType()))])
 
 
-def latest_per_key(updates: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
+def latest_per_key(updates: DataFrame, key: str | list[str], value_cols: list[str]) -> DataFrame:
     """The most recent update of each key, by micro-batch id (update mode emits full new totals)."""
     latest = F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v")
-    return updates.groupBy(key).agg(latest).select(key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+    keys = [key] if isinstance(key, str) else key
+    return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
 def count_entity_words_stream(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
@@ -60,6 +65,24 @@ def stream_entity_word_counts(spark: SparkSession, tables_dir: str, out_dir: str
     return count_entity_words_stream(spark, stream_table(spark, tables_dir, "wire_records"), out)
 
 
+def entity_words_by_hour(spark: SparkSession, tables_dir: str, lateness: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Entity word counts per hour of event time.
+
+    ``lateness`` says how far a record may lag behind the latest time read so
+    far; it bounds the state. Without it, the span of the stored records is
+    taken, so that each of them counts in whatever order it is read.
+    """
+    out = out_dir or run_dir(spark, "entity_words_by_hour")
+    if lateness is None:
+        seconds = read_table(spark, tables_dir, "wire_records").select(
+            F.max("kafka_ts").cast("double") - F.min("kafka_ts").cast("double")).first()[0]
+        lateness = f"{int(seconds or 0) + 1} seconds"
+    updates = S.hourly_count_updates(stream_table(spark, tables_dir, "wire_records"), lateness)
+    run_to_end(updates, batch_folder_sink(f"{out}/updates"), f"{out}/checkpoint", "update")
+    return latest_per_key(read_batches(spark, f"{out}/updates", HOURLY), ["hour", "word"], ["count"])
+
+
 def stream_dedupe_headlines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """First arrival of every (source, headline) pair, with no time limit."""
     out = out_dir or run_dir(spark, "stream_dedupe_headlines")
@@ -86,18 +109,17 @@ def stream_source_volume(spark: SparkSession, tables_dir: str, out_dir: str | No
     return latest_per_key(read_batches(spark, f"{out}/updates", VOLUME), "source", ["records", "headlines"])
 
 
-def _models(spark: SparkSession, tables_dir: str, out: str):
+def _models(spark: SparkSession, tables_dir: str):
     """Fit the sentiment, bias and topic models; their Spark jobs are submitted concurrently."""
-    trainers = {"sentiment": train_sentiment, "bias": train_bias, "category": train_category}
-    with ThreadPoolExecutor(max_workers=len(trainers)) as pool:
-        futures = {name: pool.submit(fit, spark, tables_dir, f"{out}/{name}") for name, fit in trainers.items()}
-        return tuple(futures[name].result().model for name in trainers)
+    tables = (sentiment_rows, bias_rows, topic_rows)
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        return tuple(pool.map(lambda rows: fit_labeller(spark, tables_dir, rows), tables))
 
 
 def stream_label_headlines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every streamed headline with its three labels and its enriched JSON message."""
     out = out_dir or run_dir(spark, "stream_label_headlines")
-    sentiment, bias, category = _models(spark, tables_dir, f"{out}/models")
+    sentiment, bias, category = _models(spark, tables_dir)
     labelled = S.label_headlines(stream_table(spark, tables_dir, "wire_records"), sentiment, bias, category)
     run_to_end(labelled, batch_folder_sink(f"{out}/enriched"), f"{out}/checkpoint", "append")
     return read_batches(spark, f"{out}/enriched", ENRICHED).drop("batch_id")
@@ -106,7 +128,7 @@ def stream_label_headlines(spark: SparkSession, tables_dir: str, out_dir: str |
 def analyze_headline_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The analysis job: labelled headlines and word-count updates published as one JSON stream."""
     out = out_dir or run_dir(spark, "analyze_headline_stream")
-    sentiment, bias, category = _models(spark, tables_dir, f"{out}/models")
+    sentiment, bias, category = _models(spark, tables_dir)
     messages = S.analyze_headlines(stream_table(spark, tables_dir, "wire_records"), sentiment, bias, category)
     run_to_end(messages, batch_folder_sink(f"{out}/published"), f"{out}/checkpoint", "update")
     return read_batches(spark, f"{out}/published", MESSAGE)
@@ -115,16 +137,47 @@ def analyze_headline_stream(spark: SparkSession, tables_dir: str, out_dir: str |
 def label_headline_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch version of the analysis job over the stored topic: enriched messages plus final word counts."""
     out = out_dir or run_dir(spark, "label_headline_feed")
-    sentiment, bias, category = _models(spark, tables_dir, f"{out}/models")
+    sentiment, bias, category = _models(spark, tables_dir)
     messages = S.analyze_headlines(read_table(spark, tables_dir, "wire_records"), sentiment, bias, category)
     messages.write.parquet(f"{out}/messages")
     return spark.read.parquet(f"{out}/messages")
 
 
-def index_result_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The indexer: parse the result topic and append typed rows to a table, quarantining bad messages."""
-    out = out_dir or run_dir(spark, "index_result_stream")
+def build_index(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Index the result topic under ``out``, or what came in since the last run, and read the index."""
     parsed = S.parsed_results(stream_table(spark, tables_dir, "result_messages"))
     run_to_end(parsed, index_sink(f"{out}/index", f"{out}/quarantine", INDEXED.fieldNames()),
                f"{out}/checkpoint", "append")
     return read_batches(spark, f"{out}/index", INDEXED).drop("batch_id")
+
+
+def index_result_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The indexer: parse the result topic and append typed rows to a table, quarantining bad messages."""
+    return build_index(spark, tables_dir, out_dir or run_dir(spark, "index_result_stream")).drop("kafka_partition")
+
+
+def compact(index: DataFrame) -> DataFrame:
+    """The index without superseded word counts: all headlines, and the latest count message of each word."""
+    order = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
+    latest = (index.filter(F.col("word").isNotNull()).groupBy("word").agg(F.max_by(F.struct(*index.columns), order).alias("row"))
+              .select("row.*"))
+    return index.filter(F.col("word").isNull()).unionByName(latest)
+
+
+def compact_result_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a compacted copy of the index to a new folder and read it.
+
+    The old folder stays as it is, so readers can go on with it until they
+    are pointed to the new one, and a failed run harms nothing. Messages
+    that are indexed meanwhile are in later batches of the old folder.
+    """
+    out = out_dir or run_dir(spark, "compact_result_index")
+    compact(build_index(spark, tables_dir, out)).write.parquet(f"{out}/compacted")
+    return spark.read.parquet(f"{out}/compacted")
+
+
+def indexed_word_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dashboard read: the current count of each word from the index, without the topic or its JSON."""
+    index = build_index(spark, tables_dir, out_dir or run_dir(spark, "indexed_word_counts"))
+    return compact(index.select("kafka_ts", "kafka_partition", "kafka_offset", "word", "count").filter(
+        F.col("word").isNotNull())).select("word", "count")

@@ -8,29 +8,39 @@ partitioned by the grouping key, and is checkpointed with the offsets.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewire.functions.text import utf8_text
-from tidewire.learn.labelling import attach_labels
-from tidewire.operators.entities import explode_entity_words
+from tidewire.learn.labelling import Labeller, attach_labels
+from tidewire.operators.entities import Extractor, explode_entity_words
 from tidewire.operators.results import decode_results, encode_json
 from tidewire.operators.wire import decode_records
 
 ENRICHED_FIELDS = ["source", "heading", "sentiment", "category", "bias_rating"]
 
 
-def entity_count_updates(records: DataFrame) -> DataFrame:
+def entity_count_updates(records: DataFrame, extractor: Extractor | None = None) -> DataFrame:
     """All-time count per entity word; in update mode each batch emits only changed words.
 
     Also carries the update as the result topic's JSON message in ``value``.
     """
-    words = explode_entity_words(decode_records(records))
+    words = explode_entity_words(decode_records(records), extractor=extractor)
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return encode_json(counts, ["word", "count"], keep=("word", "count"))
 
 
+def hourly_count_updates(records: DataFrame, lateness: str) -> DataFrame:
+    """Count per hour of event time and entity word; in update mode each batch emits only changed counts.
+
+    An hour leaves the state once the latest event time is past it by more
+    than ``lateness``; records of such an hour are dropped.
+    """
+    words = explode_entity_words(decode_records(records.withWatermark("kafka_ts", lateness), keep=("kafka_ts",)), keep=("kafka_ts",))
+    counts = words.groupBy(F.window("kafka_ts", "1 hour").alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
+    return counts.select(F.col("w.start").alias("hour"), "word", "count")
+
+
 def _with_value_digest(records: DataFrame) -> DataFrame:
     """Add the SHA-256 of the headline bytes, so state keeps 32 bytes per pair instead of the headline."""
     return records.filter(F.col("value").isNotNull()).withColumn("_digest", F.sha2(F.col("value"), 256))
@@ -73,8 +83,8 @@ def source_volume(records: DataFrame) -> DataFrame:
                                                            F.sum("h").cast("long").alias("headlines"))
 
 
-def label_headlines(records: DataFrame, sentiment: PipelineModel, bias: PipelineModel,
-                    category: PipelineModel) -> DataFrame:
+def label_headlines(records: DataFrame, sentiment: Labeller, bias: Labeller,
+                    category: Labeller) -> DataFrame:
     """Sentiment, bias and topic labels for each headline, plus its JSON message in ``value``.
 
     Null text is dropped; the three models share one tokenization of the
@@ -93,10 +103,10 @@ def union_results(enriched: DataFrame, counts: DataFrame) -> DataFrame:
             .unionByName(counts.select(F.lit("count").alias("kind"), "value")))
 
 
-def analyze_headlines(records: DataFrame, sentiment: PipelineModel, bias: PipelineModel,
-                      category: PipelineModel) -> DataFrame:
+def analyze_headlines(records: DataFrame, sentiment: Labeller, bias: Labeller,
+                      category: Labeller, extractor: Extractor | None = None) -> DataFrame:
     """The analysis query: labelled headline messages and word-count updates as one JSON stream."""
-    return union_results(label_headlines(records, sentiment, bias, category), entity_count_updates(records))
+    return union_results(label_headlines(records, sentiment, bias, category), entity_count_updates(records, extractor))
 
 
 def parsed_results(messages: DataFrame) -> DataFrame:
