@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidewire.operators.corpus import preview
 from tidewire.operators.wire import (
-    dedupe_first,
     filter_valid_articles,
     publish_records,
     rejection_counts,
@@ -58,7 +57,7 @@ def collect_news_headlines(spark: SparkSession, tables_dir: str, out_dir: str |
      .select("fetch_id", "feed", "url", "title", "reason")
      .write.parquet(f"{out}/rejected"))
     kept = with_source_host(checked.filter(F.col("reason") == "valid")).withColumnRenamed("title", "text")
-    firsts = dedupe_first(kept, keys=["source", "text"], order=["fetch_id"], keep=["fetch_id"])
+    firsts = kept.groupBy("source", "text").agg(F.min("fetch_id").alias("fetch_id"))
     firsts.write.parquet(f"{out}/headlines")
     headlines = spark.read.parquet(f"{out}/headlines")
     publish_records(to_wire_records(headlines), path=f"{out}/wire")

@@ -109,7 +109,7 @@ def stream_source_volume(spark: SparkSession, tables_dir: str, out_dir: str | No
     return latest_per_key(read_batches(spark, f"{out}/updates", VOLUME), "source", ["records", "headlines"])
 
 
-def _models(spark: SparkSession, tables_dir: str):
+def labelling_models(spark: SparkSession, tables_dir: str):
     """Fit the sentiment, bias and topic models; their Spark jobs are submitted concurrently."""
     tables = (sentiment_rows, bias_rows, topic_rows)
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
@@ -119,7 +119,7 @@ def _models(spark: SparkSession, tables_dir: str):
 def stream_label_headlines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every streamed headline with its three labels and its enriched JSON message."""
     out = out_dir or run_dir(spark, "stream_label_headlines")
-    sentiment, bias, category = _models(spark, tables_dir)
+    sentiment, bias, category = labelling_models(spark, tables_dir)
     labelled = S.label_headlines(stream_table(spark, tables_dir, "wire_records"), sentiment, bias, category)
     run_to_end(labelled, batch_folder_sink(f"{out}/enriched"), f"{out}/checkpoint", "append")
     return read_batches(spark, f"{out}/enriched", ENRICHED).drop("batch_id")
@@ -128,7 +128,7 @@ def stream_label_headlines(spark: SparkSession, tables_dir: str, out_dir: str |
 def analyze_headline_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The analysis job: labelled headlines and word-count updates published as one JSON stream."""
     out = out_dir or run_dir(spark, "analyze_headline_stream")
-    sentiment, bias, category = _models(spark, tables_dir)
+    sentiment, bias, category = labelling_models(spark, tables_dir)
     messages = S.analyze_headlines(stream_table(spark, tables_dir, "wire_records"), sentiment, bias, category)
     run_to_end(messages, batch_folder_sink(f"{out}/published"), f"{out}/checkpoint", "update")
     return read_batches(spark, f"{out}/published", MESSAGE)
@@ -137,7 +137,7 @@ def analyze_headline_stream(spark: SparkSession, tables_dir: str, out_dir: str |
 def label_headline_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch version of the analysis job over the stored topic: enriched messages plus final word counts."""
     out = out_dir or run_dir(spark, "label_headline_feed")
-    sentiment, bias, category = _models(spark, tables_dir)
+    sentiment, bias, category = labelling_models(spark, tables_dir)
     messages = S.analyze_headlines(read_table(spark, tables_dir, "wire_records"), sentiment, bias, category)
     messages.write.parquet(f"{out}/messages")
     return spark.read.parquet(f"{out}/messages")
