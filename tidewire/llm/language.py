@@ -137,13 +137,14 @@ def fit_language_model(train: DataFrame, id_col: str = "doc_id", text_col: str =
 
     chosen = rows.join(F.broadcast(sampled_ids(rows.select("id"), sample_rows)), "id").select("id", "text", "label")
     kind = chosen.schema["id"].dataType.simpleString()
-    sample = chosen.mapInArrow(vectors, f"id {kind}, used array<int>, values array<float>, label string").toPandas()
-    sample = sample.sort_values(["id", "label"], kind="stable", ignore_index=True)
-    labels = sorted(sample["label"].unique())
+    sample = chosen.mapInArrow(vectors, f"id {kind}, used array<int>, values array<float>, label string").toArrow()
+    sample = sample.sort_by([("id", "ascending"), ("label", "ascending")])
+    label_of = sample["label"].to_pylist()
+    labels = sorted(set(label_of))
     if not labels:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0)), idf, 1.0)
-    classes = sample["label"].map({x: k for k, x in enumerate(labels)}).to_numpy()
-    data = [(np.asarray(u), np.asarray(v, float)) for u, v in zip(sample["used"], sample["values"], strict=True)]
+    classes = np.array([labels.index(x) for x in label_of])
+    data = [(u.values.to_numpy(), v.values.to_numpy()) for u, v in zip(sample["used"], sample["values"], strict=True)]
     held = np.arange(len(data)) % 5 == 4
     weights = _fit_weights([v for v, h in zip(data, held, strict=True) if not h], classes[~held], len(labels))
     scores = np.array([v @ weights[u] for (u, v), h in zip(data, held, strict=True) if h])
