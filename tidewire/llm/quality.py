@@ -3,7 +3,8 @@ r"""Score documents by how much they read like trusted text, and reject the rest
 A document is represented by the hashed four-byte sequences of its text. Two
 multinomials are counted over these buckets: one over all documents, one over
 trusted ones. A document's score is its log-likelihood ratio between the two,
-divided by its number of sequences: near 0 for text like the trusted part, well
+divided by its number of sequences and a fixed number of neutral ones, which
+keep chance from deciding about a very short text. It is near 0 for text like the trusted part, well
 below 0 for text full of sequences that trusted documents lack. One fixed
 threshold decides for every document.
 
@@ -34,6 +35,7 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEATED_WINDOW = 5
 THRESHOLD = -0.3
+NEUTRAL_SEQUENCES = 60
 TRUSTED_ROWS = 20_000
 
 SYMBOLS = b"#*$%&|<>"
@@ -144,7 +146,7 @@ def with_quality(df: DataFrame, ratios: np.ndarray, text_col: str = "text", out_
                 text = text or b""
                 measures = _measure(text)
                 total = sum(float(ratios[part].sum(dtype=np.float64)) for part in _buckets(text))
-                score = total / max(len(text) - 3, 1)
+                score = total / (max(len(text) - 3, 0) + NEUTRAL_SEQUENCES)
                 failed = measures[0] < MIN_WORDS or 100 * measures[4] > MAX_REPEATED_PERCENT * measures[0]
                 rows.append((*measures, score, failed, not failed and score >= threshold))
             yield pd.DataFrame(rows, columns=[*MEASURES, "score", "base_failed", "kept"])
