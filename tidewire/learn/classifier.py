@@ -84,14 +84,21 @@ def fit_text_classifier(train: DataFrame, text_col: str = "text", label_col: str
     """
     labelled = at_most(train.filter(F.col(label_col).isNotNull()), max_rows, [text_col, label_col])
     indexer = StringIndexer(inputCol=label_col, outputCol="_label_index", stringOrderType="alphabetAsc").fit(labelled)
-    features = Pipeline(stages=feature_stages(text_col, head, vector_size)).fit(labelled)
-    prepared = features.transform(indexer.transform(labelled)).select("_features", "_label_index").cache()
+    stages = feature_stages(text_col, head, vector_size)
+    reading, learning = stages[:2], stages[2:]
+    # Everything that is learned reads the same tokens, so texts are tokenized once.
+    tokens = PipelineModel(stages=reading).transform(indexer.transform(labelled)).select(TOKENS, "_label_index").persist()
     try:
-        classifier = _head(head, len(indexer.labels), vector_size).fit(prepared)
+        features = Pipeline(stages=learning).fit(tokens)
+        prepared = features.transform(tokens).select("_features", "_label_index").persist()
+        try:
+            classifier = _head(head, len(indexer.labels), vector_size).fit(prepared)
+        finally:
+            prepared.unpersist()
     finally:
-        prepared.unpersist()
+        tokens.unpersist()
     to_label = IndexToString(inputCol="_pred_index", outputCol=prediction_col, labels=list(indexer.labels))
-    return PipelineModel(stages=[*features.stages, classifier, to_label])
+    return PipelineModel(stages=[*reading, *features.stages, classifier, to_label])
 
 
 def score(model: PipelineModel, df: DataFrame, keep_tokens: bool = False) -> DataFrame:
