@@ -55,24 +55,32 @@ def dedupe_first(df: DataFrame, keys: list[str], order: list[str], keep: list[st
     return df.groupBy(*keys).agg(picked).select(*keys, "_first.*")
 
 
+def with_pair_key(wire: DataFrame) -> DataFrame:
+    """Records that have a headline, with the columns that tell its pair: ``source`` and ``digest``.
+
+    Pairs are compared as decoded text, so records that read the same are
+    one pair even if their undecodable bytes differ. The digest is the
+    SHA-256 of the text: shuffles and state carry a fixed size however
+    long the headline is.
+    """
+    return (wire.filter(F.col("value").isNotNull())
+            .withColumn("source", utf8_text("key")).withColumn("digest", F.sha2(utf8_text("value"), 256)))
+
+
 def dedupe_headlines(wire: DataFrame) -> DataFrame:
     """First record of each (source, headline) pair on the wire.
 
-    Pairs are compared on the raw key bytes and the SHA-256 of the value
-    bytes, so case, white space and undecodable bytes all matter while the
-    grouping key stays 32 bytes however long the headline; a null key is its
-    own source. The first record is the one with the smallest (kafka_ts,
-    kafka_partition, kafka_offset). Rows that landed twice are equal and
-    collapse.
+    Case and white space matter; a null key is its own source. The first
+    record is the one with the smallest (kafka_ts, kafka_partition,
+    kafka_offset). Rows that landed twice are equal and collapse.
     """
     firsts = dedupe_first(
-        wire.filter(F.col("value").isNotNull()).withColumn("digest", F.sha2(F.col("value"), 256)),
-        keys=["key", "digest"],
+        with_pair_key(wire),
+        keys=["source", "digest"],
         order=["kafka_ts", "kafka_partition", "kafka_offset"],
         keep=["value", "kafka_partition", "kafka_offset"],
     )
-    return firsts.select(utf8_text("key").alias("source"), utf8_text("value").alias("text"),
-                         "kafka_partition", "kafka_offset")
+    return firsts.select("source", utf8_text("value").alias("text"), "kafka_partition", "kafka_offset")
 
 
 def headline_counts_by_source(wire: DataFrame) -> DataFrame:
@@ -80,14 +88,9 @@ def headline_counts_by_source(wire: DataFrame) -> DataFrame:
 
     Two partial-aggregated stages (by (source, headline), then by source)
     instead of COUNT(DISTINCT): a source holding a third of all rows still
-    reaches the second stage as one partial row per task. Sources are the
-    decoded keys, so each appears once in the result; headlines are grouped
-    by the SHA-256 of their bytes, so the first shuffle moves 32 bytes per
-    pair rather than the headline itself.
+    reaches the second stage as one partial row per task.
     """
-    per_pair = (wire.filter(F.col("value").isNotNull())
-                .groupBy(utf8_text("key").alias("source"), F.sha2(F.col("value"), 256).alias("digest"))
-                .agg(F.count(F.lit(1)).alias("n")))
+    per_pair = with_pair_key(wire).groupBy("source", "digest").agg(F.count(F.lit(1)).alias("n"))
     return per_pair.groupBy("source").agg(F.sum("n").alias("records"),
                                           F.count(F.lit(1)).alias("distinct_headlines"))
 
@@ -100,7 +103,7 @@ def approx_distinct_headlines(wire: DataFrame, rsd: float = 0.02) -> DataFrame:
     counted almost exactly by the sketch's sparse mode.
     """
     return (wire.filter(F.col("value").isNotNull())
-            .groupBy(utf8_text("key").alias("source")).agg(F.approx_count_distinct("value", rsd).alias("est"))
+            .groupBy(utf8_text("key").alias("source")).agg(F.approx_count_distinct(utf8_text("value"), rsd).alias("est"))
             .select("source", F.greatest(F.col("est"), F.lit(1)).cast("double").alias("est_distinct")))
 
 

@@ -205,18 +205,18 @@ c AS (SELECT word, count(*) AS count FROM words WHERE word <> '' GROUP BY word)
 SELECT word, '{{"word":' || to_json(word) || ',"count":' || count || '}}' AS value FROM c"""
 
 FIRST_HEADLINES_SQL = f"""WITH {_DECODED_SQL}
-SELECT first(source) AS source, first(text) AS text,
+SELECT source, text,
        arg_min(kafka_partition, (kafka_ts, kafka_partition, kafka_offset)) AS kafka_partition,
        arg_min(kafka_offset, (kafka_ts, kafka_partition, kafka_offset)) AS kafka_offset
-FROM decoded WHERE value IS NOT NULL GROUP BY key, value"""
+FROM decoded WHERE text IS NOT NULL GROUP BY source, text"""
 
 DUPLICATE_HEADLINE_RATE_SQL = f"""WITH {_DECODED_SQL}
-SELECT source, count(*) AS records, count(DISTINCT value) AS distinct_headlines,
-       1.0 - count(DISTINCT value) / count(*) AS repeat_share
+SELECT source, count(*) AS records, count(DISTINCT text) AS distinct_headlines,
+       1.0 - count(DISTINCT text) / count(*) AS repeat_share
 FROM decoded WHERE value IS NOT NULL GROUP BY source"""
 
 TOP_SOURCES_SQL = f"""WITH {_DECODED_SQL},
-c AS (SELECT source, count(DISTINCT value) AS headlines
+c AS (SELECT source, count(DISTINCT text) AS headlines
       FROM decoded WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY source)
 SELECT CAST(row_number() OVER (ORDER BY headlines DESC, source) AS INTEGER) AS rank, source, headlines
 FROM c ORDER BY headlines DESC, source LIMIT 20"""

@@ -15,7 +15,7 @@ from tidewire.functions.text import utf8_text
 from tidewire.learn.labelling import Labeller, attach_labels
 from tidewire.operators.entities import Extractor, explode_entity_words
 from tidewire.operators.results import decode_results, encode_json
-from tidewire.operators.wire import decode_records
+from tidewire.operators.wire import decode_records, with_pair_key
 
 ENRICHED_FIELDS = ["source", "heading", "sentiment", "category", "bias_rating"]
 
@@ -41,19 +41,14 @@ def hourly_count_updates(records: DataFrame, lateness: str) -> DataFrame:
     return counts.select(F.col("w.start").alias("hour"), "word", "count")
 
 
-def _with_value_digest(records: DataFrame) -> DataFrame:
-    """Add the SHA-256 of the headline bytes, so state keeps 32 bytes per pair instead of the headline."""
-    return records.filter(F.col("value").isNotNull()).withColumn("_digest", F.sha2(F.col("value"), 256))
-
-
 def dedupe_pairs(records: DataFrame) -> DataFrame:
     """Each (source, headline) pair the first time it arrives; the seen pairs stay in state forever.
 
-    Pairs are compared on the source bytes and a SHA-256 digest of the
-    headline bytes: exact in practice, and the state holds a fixed-size key
-    however long the headlines are. The emitted row carries the full headline.
+    Pairs are compared as decoded text, by a digest of the headline: exact in
+    practice, and the state holds a fixed-size key however long the headlines
+    are. The emitted row carries the full headline.
     """
-    firsts = _with_value_digest(records).dropDuplicates(["key", "_digest"])
+    firsts = with_pair_key(records).dropDuplicates(["source", "digest"])
     return decode_records(firsts, keep=("kafka_partition", "kafka_offset", "kafka_ts"))
 
 
@@ -63,9 +58,9 @@ def dedupe_pairs_within(records: DataFrame, horizon: str, event_time: str = "kaf
     Records later than the watermark are dropped too, which is what bounds
     the state.
     """
-    firsts = (_with_value_digest(records)
+    firsts = (with_pair_key(records)
               .withWatermark(event_time, horizon)
-              .dropDuplicatesWithinWatermark(["key", "_digest"]))
+              .dropDuplicatesWithinWatermark(["source", "digest"]))
     return decode_records(firsts, keep=("kafka_partition", "kafka_offset", "kafka_ts"))
 
 
@@ -77,8 +72,8 @@ def source_volume(records: DataFrame) -> DataFrame:
     source) each add one headline to their source.
     """
     every = records.select(utf8_text("key").alias("source"), F.lit(1).alias("r"), F.lit(0).alias("h"))
-    firsts = (_with_value_digest(records).dropDuplicates(["key", "_digest"])
-              .select(utf8_text("key").alias("source"), F.lit(0).alias("r"), F.lit(1).alias("h")))
+    firsts = (with_pair_key(records).dropDuplicates(["source", "digest"])
+              .select("source", F.lit(0).alias("r"), F.lit(1).alias("h")))
     return every.unionByName(firsts).groupBy("source").agg(F.sum("r").cast("long").alias("records"),
                                                            F.sum("h").cast("long").alias("headlines"))
 
