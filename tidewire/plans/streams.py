@@ -21,6 +21,7 @@ from tidewire.session import run_dir
 from tidewire.sources.tables import read_table, stream_table
 from tidewire.streaming import operators as S
 from tidewire.streaming.runner import batch_folder_sink, index_sink, read_batches, run_to_end
+from tidewire.streaming.totals import current_totals, snapshot_totals
 
 WORD_UPDATE = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
                             T.StructField("value", T.StringType())])
@@ -46,17 +47,10 @@ INDEXED = T.StructType([T.StructField("kafka_partition", T.IntegerType()), T.Str
                         T.StructField("bias_rating", T.ArrayType(T.StringType()))])
 
 
-def latest_per_key(updates: DataFrame, key: str | list[str], value_cols: list[str]) -> DataFrame:
-    """The most recent update of each key, by micro-batch id (update mode emits full new totals)."""
-    latest = F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v")
-    keys = [key] if isinstance(key, str) else key
-    return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
-
-
 def count_entity_words_stream(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
     """Run the entity-count stream into ``out`` and return the current count of every word."""
     run_to_end(S.entity_count_updates(records), batch_folder_sink(f"{out}/updates"), f"{out}/checkpoint", "update")
-    return latest_per_key(read_batches(spark, f"{out}/updates", WORD_UPDATE), "word", ["count"])
+    return current_totals(spark, out, WORD_UPDATE, ["word"], ["count"])
 
 
 def stream_entity_word_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -65,6 +59,18 @@ def stream_entity_word_counts(spark: SparkSession, tables_dir: str, out_dir: str
     return count_entity_words_stream(spark, stream_table(spark, tables_dir, "wire_records"), out)
 
 
+def compact_word_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the running word counts up to date and snapshot them; the current count of each word.
+
+    Run between the runs of the stream that writes to ``out_dir``, it keeps
+    reads of the current counts from growing with every past update.
+    """
+    out = out_dir or run_dir(spark, "compact_word_updates")
+    count_entity_words_stream(spark, stream_table(spark, tables_dir, "wire_records"), out)
+    snapshot_totals(spark, out, WORD_UPDATE, ["word"], ["count"])
+    return current_totals(spark, out, WORD_UPDATE, ["word"], ["count"])
+
+
 def entity_words_by_hour(spark: SparkSession, tables_dir: str, lateness: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """Entity word counts per hour of event time.
@@ -80,7 +86,7 @@ def entity_words_by_hour(spark: SparkSession, tables_dir: str, lateness: str | N
         lateness = f"{int(seconds or 0) + 1} seconds"
     updates = S.hourly_count_updates(stream_table(spark, tables_dir, "wire_records"), lateness)
     run_to_end(updates, batch_folder_sink(f"{out}/updates"), f"{out}/checkpoint", "update")
-    return latest_per_key(read_batches(spark, f"{out}/updates", HOURLY), ["hour", "word"], ["count"])
+    return current_totals(spark, out, HOURLY, ["hour", "word"], ["count"])
 
 
 def stream_dedupe_headlines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,7 +112,7 @@ def stream_source_volume(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = out_dir or run_dir(spark, "stream_source_volume")
     records = stream_table(spark, tables_dir, "wire_records")
     run_to_end(S.source_volume(records), batch_folder_sink(f"{out}/updates"), f"{out}/checkpoint", "update")
-    return latest_per_key(read_batches(spark, f"{out}/updates", VOLUME), "source", ["records", "headlines"])
+    return current_totals(spark, out, VOLUME, ["source"], ["records", "headlines"])
 
 
 def labelling_models(spark: SparkSession, tables_dir: str):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,12 +80,16 @@ def run_to_end(stream: DataFrame, sink: BatchWriter, checkpoint: str, output_mod
     query.awaitTermination()
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Everything a batch-folder sink holds, with its ``batch_id``; empty when nothing was written."""
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet files under ``path``; no rows if nothing was written there yet."""
     try:
-        return spark.read.schema(full).parquet(path)
-    except Exception as err:  # the folder does not exist until the first batch lands
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], full)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
         raise
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Everything a batch-folder sink holds, with its ``batch_id``; empty when nothing was written."""
+    return read_or_empty(spark, path, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
