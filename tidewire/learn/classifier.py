@@ -86,8 +86,11 @@ def fit_text_classifier(train: DataFrame, text_col: str = "text", label_col: str
     indexer = StringIndexer(inputCol=label_col, outputCol="_label_index", stringOrderType="alphabetAsc").fit(labelled)
     stages = feature_stages(text_col, head, vector_size)
     reading, learning = stages[:2], stages[2:]
+    # The rows are a bounded number, but may come from one file or from very many. Each pass of the
+    # fit runs one task per partition, so they are dealt out to as many as the cluster has cores.
+    dealt = labelled.select(text_col, label_col).repartition(train.sparkSession.sparkContext.defaultParallelism)
     # Everything that is learned reads the same tokens, so texts are tokenized once.
-    tokens = PipelineModel(stages=reading).transform(indexer.transform(labelled)).select(TOKENS, "_label_index").persist()
+    tokens = PipelineModel(stages=reading).transform(indexer.transform(dealt)).select(TOKENS, "_label_index").persist()
     try:
         features = Pipeline(stages=learning).fit(tokens)
         prepared = features.transform(tokens).select("_features", "_label_index").persist()
