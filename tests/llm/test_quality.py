@@ -45,6 +45,14 @@ def test_documents_rated_bad_go_and_good_ones_stay(spark, mid_dir):
     assert kept.columns == [*docs.columns, "row"] and 0 < kept.count() < docs.count()
 
 
+def test_rare_trusted_documents_stay_in_a_large_corpus(spark):
+    common = "The quick brown fox jumps over the lazy dog while nobody in the village is watching it."
+    # Twenty rare scripts with four documents each.
+    rare = [(-k, "".join(c if c == " " else chr(ord(c) + 256 * (k // 4 + 1)) for c in common)) for k in range(80)]
+    docs = spark.range(1, 60_000).select("id", F.lit(common)).union(spark.createDataFrame(rare, "id long, text string")).toDF("doc_id", "text")
+    assert quality.quality_report(docs, docs.select("doc_id")).filter("doc_id <= 0 and kept").count() == 80
+
+
 def test_no_rows_and_no_trusted_rows(spark):
     docs = spark.createDataFrame([(1, "one two three four five six seven eight nine ten")], "doc_id long, text string")
     none = spark.createDataFrame([], "id long")

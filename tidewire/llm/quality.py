@@ -26,8 +26,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.llm.sampling import sampled_ids
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have this package
 
 BUCKET_BITS = 14
@@ -36,7 +34,6 @@ MAX_REPEATED_PERCENT = 20
 REPEATED_WINDOW = 5
 THRESHOLD = -0.3
 NEUTRAL_SEQUENCES = 60
-TRUSTED_ROWS = 20_000
 
 SYMBOLS = b"#*$%&|<>"
 _SPACE = b" \t\n\r\x0b\x0c"
@@ -110,16 +107,19 @@ def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                           names=["bucket", "everywhere", "trusted"])
 
 
-def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               max_trusted: int = TRUSTED_ROWS) -> np.ndarray:
-    """Log-ratio per bucket of trusted to all text, counted over every document.
+def log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
+    """Log-ratio per bucket of trusted to all text, both counted over every document.
 
-    ``trusted_ids`` is one column of ids; at most ``max_trusted`` of them, chosen
-    by hash, stand for the trusted text. Without trusted text all ratios are 0.
+    ``trusted_ids`` is one column of ids, repeats and nulls allowed. Without
+    trusted text all ratios are 0.
     """
-    trusted = sampled_ids(trusted_ids.toDF("trusted_id"), max_trusted).withColumn("trusted", F.lit(True))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).join(
-        F.broadcast(trusted), F.col("id") == F.col("trusted_id"), "left").select("text", F.coalesce("trusted", F.lit(False)))
+    trusted = trusted_ids.toDF("trusted_id").dropna().distinct().withColumn("trusted", F.lit(True))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    # Rows without an id match nothing and stay out of the join, which would send them all to one task.
+    # A hash join, since a merge join would sort, and on large inputs spill, all texts.
+    rows = (rows.filter("id is not null").join(trusted.hint("shuffle_hash"), F.col("id") == F.col("trusted_id"), "left")
+            .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
+            .union(rows.filter("id is null").select("text", F.lit(False))))
     # One row per bucket, of which there is a fixed number.
     sums = (rows.mapInArrow(_count_buckets, "bucket long, everywhere long, trusted long").groupBy("bucket")
             .agg(F.sum("everywhere").alias("everywhere"), F.sum("trusted").alias("trusted")).toPandas())
