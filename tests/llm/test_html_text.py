@@ -30,6 +30,18 @@ def test_pages(page, want):
         assert h.main_text(page) == want
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content no-sidebar'><p>{}</p></div>", "<div class='site has-sidebar'><article><p>{}</p></article></div>",
+    "<article class='post category-legal'><p>{}</p></article>", "<div class='content sidebar-right'><p>{}</p></div>",
+    "<div class='sidebar-layout'><div class='menu-wrap'><main><p>{}</p></main></div></div>", "<div><p>{}</p></div>",
+])
+@pytest.mark.parametrize("text", [LONG, "Only a few words."])
+def test_layout_classes_and_short_blocks_keep_the_article(page, text):
+    rest = f"<nav><a href='/'>Home</a></nav><p><a href='/more'>More</a></p><div class='site-footer'>{LONG}</div>"
+    comments = f"<section id='comments'><article class='comment'>{LONG}</article></section>"
+    assert h.main_text(f"<body>{page.format(text)}{rest}{comments * ('<article' in page)}") == text
+
+
 def test_stored_pages_give_their_article(spark, small_dir):
     pages = spark.read.parquet(f"{small_dir}/pages.parquet")
     got = {r.page_id: r for r in h.page_texts(pages).collect()}

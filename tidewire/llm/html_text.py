@@ -48,10 +48,12 @@ HINTS = re.compile(
     r"cookies?\w*|consent|notice|notification|alert|popup|modal|newsletter|subscri\w*|share|sharing|social|related|"
     r"recommend\w*|comments?|respond|repl(?:y|ies)|disqus|login|sign-?up|search|breadcrumbs?|paginat\w*|pager|widget|"
     r"toolbar|copyright|legal)(?![a-z])")
+# Classes that tell about a page's layout or an article's subject, not what the element is.
+STATES = re.compile(r"(?:^|-)(?:has|is|no|not|with|without|hide|category|cat|tag|topic)-")
 # The head of a page is boilerplate; that of an article holds its title.
 HEADER_HINTS = re.compile(r"(?<![a-z])(?:header|masthead)(?![a-z])")
 CONTENT_HINTS = re.compile(r"(?<![a-z])(?:article|content|post|entry|story|main|body|text)(?![a-z])")
-LONG_TEXT, SHORT_TEXT, HEADING, LINK_TEXT = 20, -8, 4, -40
+LONG_TEXT, SHORT_TEXT, HEADING, LINK_TEXT = 20, 2, 4, -40
 LONG_WORDS = 15
 NEXT_PRICE, PARENT_PRICE = 5, 8
 
@@ -72,27 +74,38 @@ class _Element(NamedTuple):
     cost: int
     number: int
     in_article: bool
+    hinted: int  # number of the nearest element, this one included, whose class or id hints at boilerplate; 0 if none
+
+
+def _is_hinted(hints: re.Pattern, classes: list[str]) -> bool:
+    """Whether a class is a hint or, unless another one plainly says content, has one among its words."""
+    content = any(CONTENT_HINTS.fullmatch(c) for c in classes)
+    return any(hints.fullmatch(c) or not content and hints.search(c) for c in classes)
 
 
 def _element(name: str, attributes: str, parent: _Element, number: int) -> _Element:
     cost = ELEMENT_COSTS.get(name, 0)
     hints = " ".join(a or b or c for a, b, c in _HINT_VALUES.findall(attributes)).lower() if "=" in attributes else ""
-    hints = "" if name in ("html", "body") else hints.replace("_", "-")
-    if not parent.in_article and (name == "header" or HEADER_HINTS.search(hints)):
+    classes = [] if name in ("html", "body") else [c for c in hints.replace("_", "-").split() if not STATES.search(c)]
+    if not parent.in_article and name == "header":
         cost += PAGE_HEADER
-    if HINTS.search(hints):
-        cost += HINT
-    elif CONTENT_HINTS.search(hints):
+    hinted = name not in ("article", "main") and (
+        _is_hinted(HINTS, classes) or not parent.in_article and _is_hinted(HEADER_HINTS, classes))
+    if not hinted and any(CONTENT_HINTS.search(c) for c in classes):
         cost += CONTENT_HINT
-    return _Element(name, parent.cost + cost, number, parent.in_article or name in ("article", "main"))
+    return _Element(name, parent.cost + cost, number, parent.in_article or name in ("article", "main"),
+                    number if hinted else parent.hinted)
 
 
 def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, each with its own cost and the number of its parent element."""
     blocks: list[Block] = []
-    stack = [_Element("", 0, 0, False)]
+    hinted: list[int] = []  # for each block
+    around: dict[int, int] = {}  # for each hinted element the next one around it
+    overruled = {0}  # hinted elements that hold the page's article
+    stack = [_Element("", 0, 0, False, 0)]
     parts: list[str] = []
-    state = {"links": 0, "open_links": 0, "number": 0}
+    state = {"links": 0, "open_links": 0, "number": 0, "articles": 0}
 
     def end_block() -> None:
         # References are decoded once the block is whole, since markup may stand inside a word.
@@ -104,6 +117,7 @@ def read_blocks(page: str) -> list[Block]:
             cost += LINK_TEXT * min(state["links"], len(text)) // len(text)
             outer = next((e for e in reversed(stack[:-1]) if e.name not in INLINE), stack[0])
             blocks.append(Block(text, stack[-1].cost + cost, stack[-1].cost, outer.number))
+            hinted.append(stack[-1].hinted)
         parts.clear()
         state["links"] = 0
 
@@ -151,10 +165,21 @@ def read_blocks(page: str) -> list[Block]:
                 end_block()
             state["number"] += 1
             state["open_links"] += name == "a"
-            stack.append(_element(name, attributes, stack[-1], state["number"]))
+            element = _element(name, attributes, stack[-1], state["number"])
+            if element.hinted == element.number:
+                around[element.number] = stack[-1].hinted
+            stack.append(element)
+            if name in ("article", "main"):
+                # What holds the main element or the first article is no boilerplate; later articles may be comments or teasers.
+                holder = element.hinted if name == "main" or not state["articles"] else 0
+                while holder not in overruled:
+                    overruled.add(holder)
+                    holder = around[holder]
+                state["articles"] += 1
     add(page[at:])
     end_block()
-    return blocks
+    return [b if h in overruled else b._replace(cost=b.cost + HINT, markup=b.markup + HINT)
+            for b, h in zip(blocks, hinted, strict=True)]
 
 
 def minimum_cut(costs: list[int], edges: list[tuple[int, int, int]]) -> list[bool]:
