@@ -42,6 +42,12 @@ def test_layout_classes_and_short_blocks_keep_the_article(page, text):
     assert h.main_text(f"<body>{page.format(text)}{rest}{comments * ('<article' in page)}") == text
 
 
+@pytest.mark.parametrize("head", ["<head>", "<head><meta charset=utf-8>", "<head><title>T</title><style>p{}</style><script>'<p>'</script>",
+                                  "<head><title>T</head>", "<head><title>T<body>"])
+def test_head_without_an_end(head):
+    assert h.main_text(f"<html>{head}<p>{LONG}</p><p>{LONG}") == f"{LONG}\n\n{LONG}"
+
+
 def test_stored_pages_give_their_article(spark, small_dir):
     pages = spark.read.parquet(f"{small_dir}/pages.parquet")
     got = {r.page_id: r for r in h.page_texts(pages).collect()}

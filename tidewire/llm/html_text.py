@@ -8,7 +8,7 @@ itself speaks more for one than for the other. The cheapest
 labelling is a minimum cut between a source (content) and a sink (boilerplate),
 found by maximum flow.
 
-Scripts, styles, comments and the page head hold no blocks. Null and empty
+Scripts, styles, comments and the page's title hold no blocks. Null and empty
 pages have an empty text. Broken markup is read as far as it goes: an element
 without an end ends with its parent.
 """
@@ -34,7 +34,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of a page's text.
-SILENT = frozenset("script style head title noscript template svg math iframe object canvas audio video textarea".split())
+SILENT = frozenset("script style title noscript template svg math iframe object canvas audio video textarea".split())
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 
 # Costs, in tenths: positive speaks for content, negative for boilerplate.
@@ -58,6 +58,7 @@ LONG_WORDS = 15
 NEXT_PRICE, PARENT_PRICE = 5, 8
 
 _MARK = re.compile(r"<!--|<!|<\?|<(/?)([a-zA-Z][^\s/>]*)")
+_HEAD_END = re.compile(r"</head\b|<body\b", re.I)
 _REST_OF_TAG = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+""")
 _HINT_VALUES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -152,10 +153,10 @@ def read_blocks(page: str) -> list[Block]:
             add(" ")
         elif name in SILENT:
             if not attributes.endswith("/"):
-                over = re.compile(f"</{re.escape(name)}\\b[^>]*>|<body\\b" if name == "head" else f"</{re.escape(name)}\\b[^>]*>", re.I)
-                found = over.search(page, at)
-                at = len(page) if not found else found.start() if found[0][1] != "/" else found.end()
-        elif name in VOID:
+                found = re.compile(f"</{re.escape(name)}\\b[^>]*>", re.I).search(page, at)
+                # Without an end, the element ends with the page's head or, outside of it, with the page.
+                at = found.end() if found else head_end.start() if (head_end := _HEAD_END.search(page, at)) else len(page)
+        elif name in VOID or name == "head":  # all text inside a head is in silent elements; other text ends the head
             if name not in INLINE and name == "hr":
                 end_block()
         else:
