@@ -6,8 +6,8 @@ Four kinds of finds, each leftmost and non-overlapping within its kind:
 - ``access``: ``AKIA`` and at least 14 capitals or digits;
 - ``hex``: 16 or more lower-case hexadecimal digits;
 - ``entropy``: a run of 20 or more token characters in which some window of 20
-  characters has a high Shannon entropy for its character class, unless an
-  allow-list pattern matches it.
+  characters has a high Shannon entropy for its character class. Parts of the
+  run that are on the allow-list do not count.
 
 Spark has no function for the positions of all matches. A text is therefore
 cut at its matches, and the lengths of the pieces between them are summed.
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +36,17 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}+"
 MIN_VALUE = 12
 
 WINDOW = 20
-# Bits per character that a window must reach, by character class of the candidate.
-HEX_BITS = 3.0
+# Bits per character that a window must reach, by character class. About 99 in 100 random windows of
+# capital hexadecimal digits, of digits and letters of one case, and of all letters and digits reach theirs.
+HEX_BITS = 2.9
+ONE_CASE_BITS = 3.3
+DENSE_BITS = 3.6
+# Digits alone, and joined words with capitals and digits, come close to random ones and need more.
+DIGIT_BITS = 3.0
 TOKEN_BITS = 3.9
+ONE_CASE = r"(?<![A-Za-z0-9])(?:[a-z0-9]{20,}+|[A-Z0-9]{20,}+)(?![A-Za-z0-9])"
+# Capitals, small letters and digits that take turns more often than in words.
+DENSE_MIX = r"(?:[a-z]{1,5}+(?![a-z])|[A-Z]{1,5}+(?![A-Z])|[0-9]{1,5}+(?![0-9])){7}"
 
 # Candidates that are known not to be credentials: samples, alphabets, digit series and UUIDs.
 ALLOW_LIST = (
@@ -81,15 +90,41 @@ def window_entropy(text: Column, width: int = WINDOW) -> Column:
     return F.aggregate(F.split(text, ""), start, move, lambda state: state["best"])
 
 
+def _unlisted(found: Column, allow_list: tuple[str, ...]) -> Column:
+    """A candidate's pieces between the parts that are on the allow-list.
+
+    The candidate or a path part is listed if too little for a key is left of it
+    without a match, and a single word if a pattern matches it.
+    """
+    def any_of(test: Callable[[str], Column]) -> Column:
+        return reduce(lambda one, other: one | other, map(test, allow_list), F.lit(False))
+
+    def is_used_up(part: Column) -> Column:
+        return any_of(lambda p: part.rlike(p) & (F.length(F.regexp_replace(part, p, "")) < WINDOW))
+
+    def cut(text: Column, separators: str, is_listed: Callable[[Column], Column]) -> Column:
+        parts = F.split(text, f"(?<={separators})|(?={separators})")
+        return F.array_join(F.transform(parts, lambda part: F.when(is_listed(part), "\n").otherwise(part)), "")
+
+    rest = cut(cut(found, "[/+=]", is_used_up), "[/+=_\n-]", lambda word: any_of(word.rlike))
+    return (F.when(~any_of(found.rlike), F.array(found)).when(is_used_up(found), F.array().cast("array<string>"))
+            .otherwise(F.split(rest, "\n")))
+
+
 def _is_random(found: Column, allow_list: tuple[str, ...]) -> Column:
-    """Whether a candidate string looks generated: mixed characters, a high entropy, not on the allow-list."""
-    known = F.lit(False)
-    for pattern in allow_list:
-        known = known | found.rlike(pattern)
-    is_hex = found.rlike("^[0-9A-F]+$")
-    mixed = found.rlike("[0-9]") & found.rlike("[a-z]") & found.rlike("[A-Z]")
-    return (F.when(~(is_hex | mixed), F.lit(False)).when(known, F.lit(False))
-            .otherwise(window_entropy(found) >= F.when(is_hex, HEX_BITS).otherwise(TOKEN_BITS)))
+    """Whether a candidate string holds something that looks generated and is not on the allow-list."""
+    def is_random_run(run: Column) -> Column:
+        bits = (F.when(run.rlike("^[0-9]+$"), DIGIT_BITS).when(run.rlike("^[0-9A-F]+$"), HEX_BITS)
+                .when(run.rlike("[0-9][A-Za-z]") & ~run.rlike("^[0-9a-f]+$"), ONE_CASE_BITS))
+        return F.when(bits.isNull(), F.lit(False)).otherwise(window_entropy(run) >= bits)
+
+    def is_random_mix(piece: Column) -> Column:
+        bits = F.when(piece.rlike(DENSE_MIX), DENSE_BITS).when(piece.rlike("[0-9]"), TOKEN_BITS)
+        return (F.when(~(piece.rlike("[a-z]") & piece.rlike("[A-Z]")) | bits.isNull(), F.lit(False))
+                .otherwise(window_entropy(piece) >= bits))
+
+    return F.exists(_unlisted(found, allow_list), lambda piece: F.exists(
+        F.regexp_extract_all(piece, F.lit(ONE_CASE), 0), is_random_run) | is_random_mix(piece))
 
 
 def _is_long_value(found: Column) -> Column:
