@@ -7,8 +7,9 @@ knows how many pieces that are. A word of n characters is thus counted in about
 n steps, however long its pieces are.
 
 Words are separated by white space. Pieces that start a word carry the mark
-``WORD_START``, the others do not. A word that cannot be cut counts as one
-unknown piece. Null and empty texts have no pieces.
+``WORD_START``, the others do not. Where no piece fits, one character is cut
+into the pieces of its UTF-8 bytes, and the rest of the word goes on after it.
+Null and empty texts have no pieces.
 """
 
 from __future__ import annotations
@@ -28,12 +29,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no
 WORD_START = "▁"
 _CACHED_WORDS = 200_000
 
-# A node of the automaton: its children by character, its failure link (-1: none) and the pieces taken off on the way.
+# A node of the automaton: its children by character, its failure link (-1: nothing is left) and the pieces taken off on the way.
 Automaton = tuple[list[dict[str, int]], list[int], list[int]]
 
 
 def read_vocabulary(folder: str | None = None, file: str = "piece_bpe_32k.model") -> list[str]:
-    """The text pieces of a SentencePiece model; the folder defaults to the variable TOKENIZER_DIR."""
+    """The text pieces of a SentencePiece model; the folder defaults to the variable TOKENIZER_DIR.
+
+    Its byte pieces are not listed, as every byte has one.
+    """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder or os.environ["TOKENIZER_DIR"], file))
@@ -41,6 +45,10 @@ def read_vocabulary(folder: str | None = None, file: str = "piece_bpe_32k.model"
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
 
 
+def _n_bytes(char: str) -> int:
+    return len(char.encode("utf-8", "replace"))
+
+
 def build_automaton(vocabulary: Iterable[str]) -> Automaton:
     """Trie with failure links. Node 0 is where words start, node 1 where the rest of a word goes on."""
     children: list[dict[str, int]] = [{}, {}]
@@ -63,31 +71,33 @@ def build_automaton(vocabulary: Iterable[str]) -> Automaton:
             if ends[child]:
                 failure[child], popped[child] = 1, 1
                 continue
+            if node < 2:
+                failure[child], popped[child] = 1, _n_bytes(char)
+                continue
             at, taken = failure[node], popped[node]
             while at >= 0 and char not in children[at]:
                 taken += popped[at]
                 at = failure[at]
-            if at >= 0:
-                failure[child], popped[child] = children[at][char], taken
+            # Without a piece that goes on with this character, it is left to its bytes.
+            failure[child], popped[child] = (children[at][char], taken) if at >= 0 else (1, taken + _n_bytes(char))
     return children, failure, popped
 
 
 def count_pieces(word: str, automaton: Automaton) -> int:
-    """Number of longest-match pieces of one word; 1 if it cannot be cut."""
+    """Number of longest-match pieces of one word, those of single bytes included."""
     children, failure, popped = automaton
     node, total = 0, 0
     for char in WORD_START + word:
-        while char not in children[node]:
+        while node >= 0 and char not in children[node]:
             total += popped[node]
             node = failure[node]
-            if node < 0:
-                return 1
-        node = children[node][char]
-    while node != 1:
+        if node >= 0:
+            node = children[node][char]
+        else:
+            node, total = 1, total + _n_bytes(char)
+    while node > 1:
         total += popped[node]
         node = failure[node]
-        if node < 0:
-            return 1
     return total
 
 
