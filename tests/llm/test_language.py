@@ -12,6 +12,18 @@ def test_held_out_accuracy(spark, mid_dir):
     assert sum(r.lang_pred == r.lang for r in rows) >= 0.97 * len(rows)
 
 
+def test_a_rare_language_is_learned(spark):
+    common = F.concat(F.lit("the children walk to the old house near the river "), F.col("id").cast("string"))
+    rare = F.concat(F.lit("lapset kävelevät vanhalle talolle joen rannalla "), F.col("id").cast("string"))
+    is_rare = F.col("id") % 10_000 == 77
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(is_rare, rare).otherwise(common).alias("text"),
+                                      F.when(is_rare, "fi").otherwise("en").alias("lang"))
+    model = language.fit_language_model(docs)
+    assert model.labels == ["en", "fi"]
+    asked = spark.createDataFrame([("vanhalle talolle kävelevät lapset",), ("the old house near the children",)], "text string")
+    assert [r.language.label for r in language.with_language(asked, model).collect()] == ["fi", "en"]
+
+
 def test_odd_rows(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
     odd = spark.createDataFrame([(None, "the and of", None), (-5, None, "en"), (-6, "", "en"), (-7, "12 !?", "en"), (-8, "the " * 200_000, "en")], docs.schema)

@@ -2,8 +2,8 @@
 
 A text is a TF-IDF vector of its hashed sequences of one to three characters.
 Document frequencies are counted over all training documents. A multinomial
-logistic regression is then fitted to a bounded sample of them by the
-follow-the-regularised-leader rule, whose elastic-net penalty leaves most
+logistic regression is then fitted to a sample with a quota for each label, so
+that rare languages are learned too, by the follow-the-regularised-leader rule, whose elastic-net penalty leaves most
 weights at exactly zero. Last, one temperature is fitted to training documents
 held back from the regression, so that scores are probabilities.
 
@@ -25,13 +25,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewire.llm.sampling import sampled_ids
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have this package
 
 BUCKET_BITS = 15
 MAX_SEQUENCE = 3
-SAMPLE_ROWS = 4_000
+# Training documents per label that the regression takes; labels with fewer give all of theirs.
+LABEL_ROWS = 1_000
 PASSES = 3
 RATE, SMOOTH, L1, L2 = 0.5, 1.0, 0.02, 0.002
 UNKNOWN = "und"
@@ -119,8 +118,12 @@ def _fit_temperature(scores: np.ndarray, classes: np.ndarray) -> float:
 
 
 def fit_language_model(train: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
-                       sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit on labelled rows. Frequencies take all of them; the regression takes at most ``sample_rows``, chosen by hash."""
+                       label_rows: int = LABEL_ROWS) -> LanguageModel:
+    """Fit on labelled rows. Frequencies and the list of labels take all of them.
+
+    The regression takes each row of a label with the same chance, by hash, so
+    that about ``label_rows`` of it are expected, or all if there are no more.
+    """
     rows = train.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label")).dropna()
     sums = (rows.select("text").mapInArrow(_document_frequencies, "bucket long, n long")
             .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())  # one row per bucket, of which there is a fixed number
@@ -135,17 +138,21 @@ def fit_language_model(train: DataFrame, id_col: str = "doc_id", text_col: str =
                                    pa.array([v.astype(np.float32) for _, v in found], pa.list_(pa.float32())), batch.column(2)],
                                   names=["id", "used", "values", "label"])
 
-    chosen = rows.join(F.broadcast(sampled_ids(rows.select("id"), sample_rows)), "id").select("id", "text", "label")
-    kind = chosen.schema["id"].dataType.simpleString()
-    sample = chosen.mapInArrow(vectors, f"id {kind}, used array<int>, values array<float>, label string").toArrow()
-    sample = sample.sort_by([("id", "ascending"), ("label", "ascending")])
-    label_of = sample["label"].to_pylist()
-    labels = sorted(set(label_of))
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    labels = sorted(sizes)
     if not labels:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0)), idf, 1.0)
-    classes = np.array([labels.index(x) for x in label_of])
+    shares = rows.sparkSession.createDataFrame([(x, label_rows / n) for x, n in sizes.items()], "label string, share double")
+    place = F.pmod(F.xxhash64(F.lit(29), "id", "text"), F.lit(1 << 30)) / (1 << 30)
+    chosen = rows.join(F.broadcast(shares), "label").filter(place < F.col("share")).select("id", "text", "label")
+    kind = chosen.schema["id"].dataType.simpleString()
+    sample = chosen.mapInArrow(vectors, f"id {kind}, used array<int>, values array<float>, label string").toArrow()
+    sample = sample.sort_by([("label", "ascending"), ("id", "ascending")])
+    number = {x: k for k, x in enumerate(labels)}
+    classes = np.array([number[x] for x in sample["label"].to_pylist()])
     data = [(u.values.to_numpy(), v.values.to_numpy()) for u, v in zip(sample["used"], sample["values"], strict=True)]
-    held = np.arange(len(data)) % 5 == 4
+    # Every fifth row of a label is held back, so that a label with few rows is still learned.
+    held = (np.arange(len(data)) - np.searchsorted(classes, classes)) % 5 == 4
     weights = _fit_weights([v for v, h in zip(data, held, strict=True) if not h], classes[~held], len(labels))
     scores = np.array([v @ weights[u] for (u, v), h in zip(data, held, strict=True) if h])
     return LanguageModel(labels, weights, idf, _fit_temperature(scores, classes[held]))
