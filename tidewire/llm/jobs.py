@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import decontaminate, html_text, language, mixing, quality, secrets, simhash, tokens
+from tidewire.llm import decontaminate, html_text, language, mixing, passages, quality, secrets, simhash, tokens
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,8 @@ def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def identify_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document."""
     return language.language_report(table(spark, tables_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document that an earlier one already has, in strings of fifty bytes or more."""
+    return passages.repeat_spans(table(spark, tables_dir, "documents"))
