@@ -43,10 +43,11 @@ def test_stored_documents(spark, small_dir):
     assert sum(r[2] for r in got) > 10_000
 
 
-@pytest.mark.parametrize("common", [2, 2_000])
+@pytest.mark.parametrize("common", [2, 500])
 def test_made_up_texts(spark, monkeypatch, common):
     monkeypatch.setattr(passages, "COMMON", common)
     monkeypatch.setattr(passages, "BLOCK_BYTES", 3_000)
+    monkeypatch.setattr(passages, "_CHUNK", 1_000)
     random = np.random.default_rng(5)
     passage = "".join(random.choice(list("abcd "), 300))
     texts = [None, "", "short", "a" * 49, "a" * 50, "a" * 200, "ab" * 60, "ab" * 61, "Ä" * 40, "Ä" * 25, passage, passage, "a" * 5_000]

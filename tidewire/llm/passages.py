@@ -45,11 +45,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no
 
 MIN_BYTES = 50
 GRAM = 16
-BLOCK_BYTES = 4 << 20
-# Text per group of grams that one task takes at a time.
-BUCKET_BYTES = 32 << 20
+BLOCK_BYTES = 2 << 20
+# Text whose grams make one bucket, which a task takes at a time.
+BUCKET_BYTES = 8 << 20
 # Documents that share a gram before its strings are dealt out one by one.
-COMMON = 2_000
+COMMON = 500
+_CHUNK = 1 << 20
 _LAST_ID = np.iinfo(np.int64).max
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK_TYPE = "ids array<long>, sizes array<long>, texts binary"
@@ -79,8 +80,8 @@ def _gathered(text: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarr
 def find_stretches(text: np.ndarray, sizes: np.ndarray, min_bytes: int = MIN_BYTES) -> Stretches:
     """All strings of ``min_bytes`` bytes inside documents of the given sizes, as stretches."""
     width, found, ends = min_bytes - GRAM + 1, [], np.cumsum(sizes)
-    for at in range(0, len(text) - min_bytes + 1, BLOCK_BYTES):
-        part = text[at:at + BLOCK_BYTES + min_bytes - 1]
+    for at in range(0, len(text) - min_bytes + 1, _CHUNK):
+        part = text[at:at + _CHUNK + min_bytes - 1]
         grams, step = part.astype(np.uint64), 1
         while step < GRAM:
             grams = grams[:-step] * _FACTOR + (grams[step:] ^ (grams[step:] >> np.uint64(31)))
@@ -121,9 +122,10 @@ def sort_suffixes(text: np.ndarray, start: np.ndarray, size: np.ndarray, group:
     members = np.searchsorted(group, group, side="right") - begin
     base = 0x5851F42D4C957F2D
     while True:
-        power = np.cumprod(np.full(len(text), base, np.uint64))
+        prefix = np.concatenate((np.zeros(1, np.uint64), np.cumprod(np.full(len(text), base, np.uint64))))
+        prefix[1:] *= text.astype(np.uint64) + np.uint64(1)
+        np.cumsum(prefix, out=prefix)
         back = np.cumprod(np.full(len(text) + 1, pow(base, -1, 1 << 64), np.uint64))  # an empty suffix starts at the end
-        prefix = np.concatenate((np.zeros(1, np.uint64), np.cumsum((text + np.uint64(1)) * power)))
 
         def extension(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             """Length of the common beginning, by binary search."""
@@ -178,40 +180,65 @@ def _is_sorted(text, start, size, a, b, common, together, compared) -> bool:
     return True
 
 
-def find_repeats(text: np.ndarray, parts: Stretches, ids: np.ndarray, min_bytes: int = MIN_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last string of each stretch that a smaller id has too, as offsets; and whether all of them are such.
+def _twins(text: np.ndarray, start: np.ndarray, size: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """For each of the adjoining pieces the first one with the same text and anchor."""
+    inside = np.arange(len(text)) - np.repeat(start, size)
+    power = np.cumprod(np.full(int(size.max()), _FACTOR))
+    value = _mixed(np.add.reduceat((text + np.uint64(1)) * power[inside], start)) + (size * 65_536 + anchor).astype(np.uint64)
+    _, first, kind = np.unique(value, return_index=True, return_inverse=True)
+    first = first[kind]
+    other = text[np.minimum(np.repeat(start[first], size) + inside, len(text) - 1)]
+    same = ~np.logical_or.reduceat(text != other, start) & (size[first] == size) & (anchor[first] == anchor)
+    return np.where(same, first, np.arange(len(start)))
 
-    A stretch without any has a last string before its first.
-    """
-    low, high, count = np.full(len(ids), MIN_BYTES + min_bytes), np.full(len(ids), -1), np.zeros(len(ids), np.int64)
+
+def find_repeats(text: np.ndarray, parts: Stretches, ids: np.ndarray, min_bytes: int = MIN_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last string of each stretch that a smaller id has too, as offsets, and the number of such strings."""
+    low, high, count = (np.zeros(len(ids), np.int64) for _ in range(3))
     order = np.lexsort((ids, parts.gram))
     grams, sorted_ids = parts.gram[order], ids[order]
     begin = np.searchsorted(grams, grams)
     end = np.searchsorted(grams, grams, side="right") - 1
-    rows = order[sorted_ids[begin] != sorted_ids[end]]  # groups of several ids
-    if len(rows):
-        size, anchor, ids = parts.size[rows], parts.anchor[rows], ids[rows]
-        text = _gathered(text, parts.start[rows], size)
-        start = np.cumsum(size) - size
-        group = np.cumsum(np.concatenate(([0], parts.gram[rows][1:] != parts.gram[rows][:-1])))
-        after, common_after = sort_suffixes(text, start + anchor, size - anchor, group)
-        before, common_before = sort_suffixes(text[::-1].copy(), len(text) - start - anchor, anchor, group)
-        new = np.concatenate(([True], group[1:] != group[:-1]))
-        right, left = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
-        for offset in range(min_bytes - GRAM + 1):  # bytes of a string before the gram
-            own = np.flatnonzero((anchor >= offset) & (size - anchor >= min_bytes - offset))
-            if not len(own):
-                continue
-            right[after] = np.cumsum(new | (common_after < min_bytes - offset))
-            left[before] = np.cumsum(new | (common_before < offset))
-            # Rows are sorted by id within their group, so the first of equal strings has the smallest id.
-            _, first, kind = np.unique(right[own] * (len(rows) + 1) + left[own], return_index=True, return_inverse=True)
-            again = own[ids[own] > ids[own[first]][kind]]
-            count[rows[again]] += 1
-            at = anchor[again] - offset
-            low[rows[again]] = np.minimum(low[rows[again]], at)
-            high[rows[again]] = np.maximum(high[rows[again]], at)
-    return low, high, count == parts.size - min_bytes + 1
+    rows = order[sorted_ids[begin] != sorted_ids[end]]  # groups of several ids, each in the order of ids
+    if not len(rows):
+        return low, high, count
+    # Equal stretches are one, that of the smallest id; only different ones need sorting.
+    size, anchor = parts.size[rows], parts.anchor[rows]
+    twin = _twins(_gathered(text, parts.start[rows], size), np.cumsum(size) - size, size, anchor)
+    different = twin == np.arange(len(rows))
+    _, group, members = np.unique(parts.gram[rows[different]], return_inverse=True, return_counts=True)
+    some = rows[different][members[group] > 1]
+    if len(some):
+        low[some], high[some], count[some] = _repeats_among(text, parts.take(some), ids[some], min_bytes)
+    copies, of = rows[~different], rows[twin[~different]]
+    later, last = ids[copies] > ids[of], parts.size[copies] - min_bytes
+    low[copies] = np.where(later, 0, low[of])
+    high[copies] = np.where(later, last, high[of])
+    count[copies] = np.where(later, last + 1, count[of])
+    return low, high, count
+
+
+def _repeats_among(text: np.ndarray, parts: Stretches, ids: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``find_repeats``, for stretches sorted by gram and id."""
+    low, high, count = np.full(len(ids), np.iinfo(np.int64).max), np.full(len(ids), -1), np.zeros(len(ids), np.int64)
+    size, anchor = parts.size, parts.anchor
+    text, start = _gathered(text, parts.start, size), np.cumsum(size) - size
+    new = np.concatenate(([True], parts.gram[1:] != parts.gram[:-1]))
+    group = np.cumsum(new)
+    after, common_after = sort_suffixes(text, start + anchor, size - anchor, group)
+    before, common_before = sort_suffixes(text[::-1].copy(), len(text) - start - anchor, anchor, group)
+    right, left = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+    for offset in range(min_bytes - GRAM + 1):  # bytes of a string before the gram
+        own = np.flatnonzero((anchor >= offset) & (size - anchor >= min_bytes - offset))
+        right[after] = np.cumsum(new | (common_after < min_bytes - offset))
+        left[before] = np.cumsum(new | (common_before < offset))
+        # The first of equal strings has the smallest id.
+        _, first, kind = np.unique(right[own] * (len(ids) + 1) + left[own], return_index=True, return_inverse=True)
+        again = own[ids[own] > ids[own[first]][kind]]
+        count[again] += 1
+        low[again] = np.minimum(low[again], anchor[again] - offset)
+        high[again] = np.maximum(high[again], anchor[again] - offset)
+    return low, high, count
 
 
 def _packed(*columns: np.ndarray) -> bytes:
@@ -283,6 +310,8 @@ def _list_grams(bits: int, min_bytes: int):
                 new = np.concatenate(([True], (grams[1:] != grams[:-1]) | (document[1:] != document[:-1])))[:len(grams)]
                 grams, count = np.unique(grams[new], return_counts=True)
                 keys, low = _keys(grams, bits)
+                order = np.lexsort((low, keys))
+                keys, low, count = keys[order], low[order], count[order]
                 edges = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True]))) if len(keys) else np.zeros(1, np.int64)
                 data = [_counted(low[a:b], np.minimum(count[a:b], 65_535).astype("<u2")) for a, b in zip(edges, edges[1:], strict=False)]
                 yield _rows(keys[edges[:-1]], [block.as_py()] * len(data), data, names="bucket block data")
@@ -291,6 +320,7 @@ def _list_grams(bits: int, min_bytes: int):
 
 def _keys(grams: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of each gram, and 32 further bits that tell it from others there."""
+    grams = _mixed(grams * _FACTOR)  # the smallest grams of windows are small numbers
     return ((grams >> np.uint64(32)) >> np.uint64(32 - bits)).astype(np.int64), (grams >> np.uint64(32 - bits)).astype("<u4")
 
 
@@ -319,6 +349,16 @@ def _shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _rows([bucket] * len(data), blocks, data, names="bucket block data")
 
 
+def _single_strings(text: np.ndarray, parts: Stretches, min_bytes: int) -> Stretches:
+    """The strings of the given stretches, each for itself and with its own hash in place of the gram."""
+    count = parts.size - min_bytes + 1
+    start = np.repeat(parts.start - np.cumsum(count) + count, count) + np.arange(count.sum())
+    value = np.zeros(len(start), np.uint64)
+    for k in range(min_bytes):
+        value = value * _FACTOR + text[start + k] + np.uint64(1)
+    return Stretches(start, np.full(len(start), min_bytes), np.zeros(len(start), np.int64), _mixed(value))
+
+
 def _send_stretches(bits: int, min_bytes: int):
     """Text around shared grams by bucket, and the ranges that are already known to repeat within the block."""
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -334,23 +374,22 @@ def _send_stretches(bits: int, min_bytes: int):
                 place = np.minimum(np.searchsorted(grams[order], full), len(grams) - 1)
                 going = grams[order][place] == full
                 common = common[place][going] > 0
-                parts, keys = parts.take(going), keys[going]
+                parts = parts.take(going)
+                if common.any():
+                    parts = Stretches(*(np.concatenate(x) for x in zip(parts.take(~common), _single_strings(
+                        text, parts.take(common), min_bytes), strict=True)))
                 owner = ids[_owner(parts.start, sizes)]
-                first, last, whole = find_repeats(text, parts, owner, min_bytes)
-                yield _rows([-1], [block.as_py()], [_counted((parts.start + first)[whole], (parts.start + last)[whole] + min_bytes)],
+                first, last, count = find_repeats(text, parts, owner, min_bytes)
+                known = count > 0
+                yield _rows([-1], [block.as_py()], [_counted((parts.start + first)[known], (parts.start + last)[known] + min_bytes)],
                             names="bucket block data")
-                parts, keys, owner, common = parts.take(~whole), keys[~whole], owner[~whole], common[~whole]
-                if common.any():  # strings one by one, each in a bucket of its own hash
-                    some = parts.take(common)
-                    count = some.size - min_bytes + 1
-                    start = np.repeat(some.start - np.cumsum(count) + count, count) + np.arange(count.sum())
-                    value = np.zeros(len(start), np.uint64)
-                    for k in range(min_bytes):
-                        value = value * _FACTOR + text[start + k] + np.uint64(1)
-                    each = Stretches(start, np.full(len(start), min_bytes), np.zeros(len(start), np.int64), _mixed(value))
-                    keys = np.concatenate((keys[~common], _keys(each.gram, bits)[0]))
-                    owner = np.concatenate((owner[~common], np.repeat(owner[common], count)))
-                    parts = Stretches(*(np.concatenate(x) for x in zip(parts.take(~common), each, strict=True)))
+                # Strings that are known to repeat need not be sent if they begin or end a stretch.
+                skip = np.where((first == 0) & (count == last + 1), count, 0)
+                drop = np.where((skip == 0) & (last == parts.size - min_bytes) & (count == last - first + 1), count, 0)
+                parts = Stretches(parts.start + skip, parts.size - skip - drop, parts.anchor - skip, parts.gram)
+                left = parts.size >= min_bytes
+                parts, owner = parts.take(left), owner[left]
+                keys = _keys(parts.gram, bits)[0]
                 order = np.lexsort((parts.start, keys))
                 parts, keys, owner = parts.take(order), keys[order], owner[order]
                 edges = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True]))) if len(keys) else np.zeros(1, np.int64)
@@ -371,11 +410,11 @@ def _repeated_ranges(min_bytes: int):
             gram, owner, start, size, anchor, text = map(np.concatenate, zip(*lists, strict=True))
             size = size.astype(np.int64)
             parts = Stretches(np.cumsum(size) - size, size, anchor.astype(np.int64), gram)
-            first, last, _ = find_repeats(text, parts, owner, min_bytes)
+            first, last, count = find_repeats(text, parts, owner, min_bytes)
             at, blocks, data = 0, [], []
             for (block, _), (own, *_) in zip(rows, lists, strict=True):
                 here = slice(at, at + len(own))
-                found, at = last[here] >= 0, at + len(own)
+                found, at = count[here] > 0, at + len(own)
                 if found.any():
                     blocks.append(block)
                     data.append(_counted((start[here] + first[here])[found], (start[here] + last[here])[found] + min_bytes))
