@@ -43,7 +43,7 @@ def test_stored_documents(spark, small_dir):
     assert sum(r[2] for r in got) > 10_000
 
 
-@pytest.mark.parametrize("common", [2, 500])
+@pytest.mark.parametrize("common", [2, 20_000])
 def test_made_up_texts(spark, monkeypatch, common):
     monkeypatch.setattr(passages, "COMMON", common)
     monkeypatch.setattr(passages, "BLOCK_BYTES", 3_000)

@@ -49,7 +49,7 @@ BLOCK_BYTES = 2 << 20
 # Text whose grams make one bucket, which a task takes at a time.
 BUCKET_BYTES = 8 << 20
 # Documents that share a gram before its strings are dealt out one by one.
-COMMON = 500
+COMMON = 20_000
 _CHUNK = 1 << 20
 _LAST_ID = np.iinfo(np.int64).max
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -242,7 +242,7 @@ def _repeats_among(text: np.ndarray, parts: Stretches, ids: np.ndarray, min_byte
 
 
 def _packed(*columns: np.ndarray) -> bytes:
-    return zstandard.compress(b"".join(np.ascontiguousarray(c).tobytes() for c in columns), 1)
+    return zstandard.compress(b"".join(np.ascontiguousarray(c).tobytes() for c in columns), 3)
 
 
 def _unpacked(data: bytes, *kinds: str) -> list[np.ndarray]:
@@ -273,7 +273,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def block() -> pa.RecordBatch:
         return pa.record_batch([pa.array([ids], pa.list_(pa.int64())), pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
-                                pa.array([zstandard.compress(b"".join(texts), 1)], pa.binary())], names=["ids", "sizes", "texts"])
+                                pa.array([zstandard.compress(b"".join(texts), 5)], pa.binary())], names=["ids", "sizes", "texts"])
 
     for batch in batches:
         for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -381,7 +381,7 @@ def _send_stretches(bits: int, min_bytes: int):
                 owner = ids[_owner(parts.start, sizes)]
                 first, last, count = find_repeats(text, parts, owner, min_bytes)
                 known = count > 0
-                yield _rows([-1], [block.as_py()], [_counted((parts.start + first)[known], (parts.start + last)[known] + min_bytes)],
+                yield _rows([-1 - block.as_py()], [block.as_py()], [_counted((parts.start + first)[known], (parts.start + last)[known] + min_bytes)],
                             names="bucket block data")
                 # Strings that are known to repeat need not be sent if they begin or end a stretch.
                 skip = np.where((first == 0) & (count == last + 1), count, 0)
@@ -405,7 +405,10 @@ def _send_stretches(bits: int, min_bytes: int):
 def _repeated_ranges(min_bytes: int):
     """Ranges of each block's text that repeat a string of a smaller id, from the stretches of a bucket."""
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in _by_bucket(batches):
+        for bucket, rows in _by_bucket(batches):
+            if bucket < 0:  # ranges that are known already
+                yield _rows(*map(list, zip(*rows, strict=True)), names="block data")
+                continue
             lists = [_unpacked(data, "<u8", "<i8", "<i8", "<u2", "<u2", "rest") for _, data in rows]
             gram, owner, start, size, anchor, text = map(np.concatenate, zip(*lists, strict=True))
             size = size.astype(np.int64)
@@ -463,9 +466,9 @@ def without_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     grams = together(blocks.mapInArrow(_list_grams(bits, min_bytes), "bucket long, block long, data binary"))
     shared = (grams.mapInArrow(_shared_grams, "bucket long, block long, data binary")
               .groupBy("block").agg(F.collect_list(F.struct("bucket", "data")).alias("shared")))
-    sent = blocks.join(shared, "block").mapInArrow(_send_stretches(bits, min_bytes), "bucket long, block long, data binary").checkpoint()
-    ranges = together(sent.filter("bucket >= 0")).mapInArrow(_repeated_ranges(min_bytes), "block long, data binary")
-    ranges = ranges.union(sent.filter("bucket < 0").select("block", "data")).groupBy("block").agg(F.collect_list("data").alias("found"))
+    sent = together(blocks.join(shared, "block").mapInArrow(_send_stretches(bits, min_bytes), "bucket long, block long, data binary"))
+    ranges = (sent.mapInArrow(_repeated_ranges(min_bytes), "block long, data binary")
+              .groupBy("block").agg(F.collect_list("data").alias("found")))
     found = blocks.join(ranges, "block", "left").select("ids", "sizes", "texts", "found")
     return found.mapInArrow(_cut, "id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary").withColumnRenamed("id", id_col)
 
