@@ -47,7 +47,7 @@ MIN_BYTES = 50
 GRAM = 16
 BLOCK_BYTES = 2 << 20
 # Text whose grams make one bucket, which a task takes at a time.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 # Documents that share a gram before its strings are dealt out one by one.
 COMMON = 20_000
 _CHUNK = 1 << 20
