@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidewire.learn.classifier import fit_text_classifier, labels_of, score
 from tidewire.learn.labelling import attach_category
-from tidewire.learn.vectors import embed_tokens, fit_word_vectors, pool_embeddings, vector_table
+from tidewire.learn.vectors import embed_tokens, fit_word_vectors, pool_embeddings
 from tidewire.plans import models as M
 
 
@@ -60,11 +60,11 @@ def test_heads_learn_an_easy_task(spark, head):
 def test_vectors_lookup_and_pool(spark):
     texts = spark.createDataFrame([("Rome hosts talks in Rome",), ("Talks stall",), ("",), (None,)] * 3,
                                   "text string")
-    model = fit_word_vectors(texts, min_count=1, vector_size=8)
-    table = {r.word: np.array(r.vector) for r in vector_table(model).collect()}
-    tokens = embed_tokens(texts.distinct(), vector_table(model)).collect()
+    model = fit_word_vectors(texts, min_count=1, vector_size=8).checkpoint()
+    table = {r.word: np.array(r.vector) for r in model.collect()}
+    tokens = embed_tokens(texts.distinct(), model).collect()
     assert all(np.allclose(np.array(r.vector), table[r.token]) for r in tokens)
-    pooled = {r.text: r for r in pool_embeddings(texts.distinct(), model).collect()}
+    pooled = {r.text: r for r in pool_embeddings(texts, model, vector_size=8).collect()}
     expected = np.mean([table[w] for w in ["rome", "hosts", "talks", "in", "rome"]], axis=0)
     assert np.allclose(pooled["Rome hosts talks in Rome"].vector, expected, atol=1e-6)
     assert pooled[""].n_tokens == 0 and pooled[None].n_tokens == 0
@@ -114,10 +114,11 @@ def test_shared_tokens_give_the_same_labels(spark, small_dir):
     assert sorted(map(repr, one.select(*cols).collect())) == sorted(map(repr, three.select(*cols).collect()))
 
 
-def test_token_lookup_same_by_broadcast_or_shuffle(spark):
+def test_token_lookup_same_by_broadcast_or_shuffle(spark, tmp_path):
     texts = spark.createDataFrame([("Rome hosts talks in Rome",), ("Talks stall",), ("unknown words",)], "text string")
-    model = fit_word_vectors(texts.limit(2), min_count=1, vector_size=4)
-    table = vector_table(model)
+    fit_word_vectors(texts.limit(2), min_count=1, vector_size=4).write.parquet(str(tmp_path / "vectors"))
+    table = spark.read.parquet(str(tmp_path / "vectors"))
+
     def rows(df):
         return sorted((r.text, r.position, r.token, None if r.vector is None else tuple(r.vector))
                       for r in df.collect())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,27 +27,23 @@ def headline_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus.unionByName(wire).filter(F.col("text").isNotNull()).distinct()
 
 
-def fit_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tuple[Word2VecModel, str]:
+def fit_vectors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn the vectors from all training texts, save them and read them back."""
     out = out_dir or run_dir(spark, "fit_word_vectors")
-    model = V.fit_word_vectors(training_texts(spark, tables_dir))
-    model.write().save(f"{out}/model")
-    V.vector_table(model).write.parquet(f"{out}/vectors")
-    return model, out
+    V.fit_word_vectors(training_texts(spark, tables_dir)).write.parquet(f"{out}/vectors")
+    return spark.read.parquet(f"{out}/vectors")
 
 
 def fit_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The learned vector of every word seen at least twice in the training texts."""
-    _, out = fit_vectors(spark, tables_dir)
-    return spark.read.parquet(f"{out}/vectors")
+    return fit_vectors(spark, tables_dir)
 
 
 def embed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each token of each distinct headline with its learned vector (null outside the vocabulary)."""
-    _, out = fit_vectors(spark, tables_dir)
-    return V.embed_tokens(headline_texts(spark, tables_dir), spark.read.parquet(f"{out}/vectors"), keep=("origin",))
+    return V.embed_tokens(headline_texts(spark, tables_dir), fit_vectors(spark, tables_dir), keep=("origin",))
 
 
 def pool_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One averaged vector per distinct headline."""
-    model, _ = fit_vectors(spark, tables_dir)
-    return V.pool_embeddings(headline_texts(spark, tables_dir), model, keep=("origin",))
+    return V.pool_embeddings(headline_texts(spark, tables_dir), fit_vectors(spark, tables_dir), keep=("origin",))
