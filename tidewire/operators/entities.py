@@ -27,10 +27,12 @@ def extract_entities(df: DataFrame, text_col: str = "text", out_col: str = "enti
     The default extractor is the capitalised-run pattern, a native
     expression. A caller's own tagger can be passed as any function from a
     text column to an array column, for example a ``pandas_udf`` that runs a
-    model over Arrow batches.
+    model over Arrow batches. It never sees null: a null text has null entities.
     """
-    found = entities(text_col) if extractor is None else F.array_distinct(extractor(F.col(text_col)))
-    return df.withColumn(out_col, found)
+    if extractor is None:
+        return df.withColumn(out_col, entities(text_col))
+    found = F.array_distinct(extractor(F.coalesce(text_col, F.lit(""))))
+    return df.withColumn(out_col, F.when(F.col(text_col).isNotNull(), found))
 
 
 def explode_entity_words(df: DataFrame, text_col: str = "text", keep: tuple[str, ...] = (),
@@ -40,8 +42,8 @@ def explode_entity_words(df: DataFrame, text_col: str = "text", keep: tuple[str,
     Two ``explode``s (entities, then the words of each) rather than one over
     a nested array expression, so the whole stage stays in generated code.
     """
-    found = entities(text_col) if extractor is None else F.array_distinct(extractor(F.col(text_col)))
-    ents = df.select(*keep, F.explode(found).alias("_entity"))
+    found = entities(text_col) if extractor is None else F.array_distinct(extractor(F.coalesce(text_col, F.lit(""))))
+    ents = df.filter(F.col(text_col).isNotNull()).select(*keep, F.explode(found).alias("_entity"))
     words = ents.select(*keep, F.explode(F.split(normalize_entity_text(F.col("_entity")), " ")).alias("word"))
     return words.filter(F.col("word") != "")
 

@@ -108,8 +108,7 @@ def read_category_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or run_dir(spark, "read_category_csv")
     write_delimited(read_table(spark, tables_dir, "category_rows").select("split", "label", "text"),
                     out, sep=",", partition_by=["split"])
-    back = read_inferred_csv(spark, out, names=["label", "text"])
-    return back.select("split", F.col("label").cast("string"), F.col("text").cast("string"))
+    return read_inferred_csv(spark, out, names=["label", "text"], text=("label", "text")).select("split", "label", "text")
 
 
 def corpus_bias_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewire.functions.text import punctuated_entities, utf8_text
+from tidewire.functions.text import punctuated_entities, split_bucket, utf8_text
 from tidewire.learn.labelling import Labeller, attach_sentiment
+from tidewire.learn.tagger import SENTENCE_WORDS, WORD, fit_tagger, load_tagger, lower_case_words, save_tagger, tagged_words
 from tidewire.operators.entities import (
     Extractor,
     count_entity_words,
@@ -28,6 +29,7 @@ from tidewire.operators.wire import (
     dedupe_headlines,
     headline_counts_by_source,
 )
+from tidewire.session import run_dir
 from tidewire.sources.tables import read_table
 
 
@@ -51,6 +53,25 @@ def entity_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_entity_words(decoded_wire(spark, tables_dir))
 
 
+def learn_entity_tagger(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn which words are names, save the tagger, and try it on unseen headlines put in Title Case.
+
+    One row per held-out headline: the ``names`` that its own capitals show after the first
+    word, and those that the tagger ``found`` without them.
+    """
+    out = out_dir or run_dir(spark, "learn_entity_tagger")
+    text = F.col("value").cast("string")
+    texts = read_table(spark, tables_dir, "wire_records").select(text.alias("text")).filter(F.is_valid_utf8("text")).distinct()
+    held_out = (lower_case_words(F.col("text")) >= SENTENCE_WORDS) & (split_bucket("text", 2018) >= 90)
+    save_tagger(spark, fit_tagger(texts.filter(~held_out)), f"{out}/tagger")
+    tagged = tagged_words(load_tagger(spark, f"{out}/tagger"), F.col("text"), as_title=True)
+    rows = texts.filter(held_out).select("text", tagged.alias("tagged")).select(
+        "text", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"), F.slice("tagged", 2, 1 << 30).alias("tagged"))
+    names = F.filter(F.slice("words", 2, 1 << 30), lambda w: w.rlike(r"^\p{Lu}"))
+    found = F.transform(F.filter("tagged", lambda w: w["name"]), lambda w: w["word"])
+    return rows.select("text", *(F.array_distinct(F.transform(x, lambda w: F.lower(w))).alias(n) for x, n in ((names, "names"), (found, "found"))))
+
+
 def top_entity_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k most frequent entity words, ranked by count then word."""
     return rank_by_count(entity_word_counts(spark, tables_dir), key="word", k=k)
