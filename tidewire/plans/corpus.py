@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tidewire.functions.dates import parse_mixed_date
 from tidewire.functions.text import word_tokens
+from tidewire.learn.subwords import learn_joins
 from tidewire.operators.corpus import drop_incomplete_rows, filter_before_date, project_corpus
 from tidewire.operators.labels import build_label_dictionary, encode_labels, label_counts
 from tidewire.operators.ordering import seeded_order, with_split
@@ -206,6 +207,20 @@ def tokenize_topic_texts(spark: SparkSession, tables_dir: str, max_tokens: int =
                         F.size(tokens).cast("int").alias("n_tokens"))
 
 
+def learn_subword_vocabulary(spark: SparkSession, tables_dir: str, joins: int = 500, out_dir: str | None = None) -> DataFrame:
+    """Learn the subword vocabulary of the topic training texts and save it: one row per join of two pieces."""
+    out = out_dir or run_dir(spark, "learn_subword_vocabulary")
+    train = category_rows(spark, tables_dir).filter(F.col("split") == "train").select("text")
+    rows = [(step, *join) for step, join in enumerate(learn_joins(train, joins=joins), 1)]
+    spark.createDataFrame(rows, "step int, left_piece string, right_piece string, count bigint").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def load_joins(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:
+    """A saved vocabulary, as ``learn.subwords`` takes it."""
+    return [tuple(r)[1:] for r in spark.read.parquet(path).orderBy("step").collect()]
+
+
 _BUCKET_SQL = "CAST(('0x' || substr(md5('2018:' || coalesce({c}, '')), 1, 8))::UBIGINT % 100 AS INTEGER)"
 
 _DATE_SQL = """coalesce(
