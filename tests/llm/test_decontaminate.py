@@ -57,3 +57,11 @@ def test_odd_items_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "so THE answer\nis 42!"), (1, "so THE answer\nis 42!"), (2, "no")], "doc_id long, text string")
     assert sorted((r.doc_id, r.item_id) for r in d.leaked_items(docs, items).collect()) == [(1, 3), (1, 3), (1, 4), (1, 4)]
     assert d.leaked_items(docs.limit(0), items).count() == 0 and d.leaked_items(docs, items.limit(0)).count() == 0
+
+
+def test_items_once_and_at_word_ends(spark, monkeypatch):
+    monkeypatch.setattr(d, "BLOCK_CHARS", 1)  # every item in a block of its own
+    docs = spark.createDataFrame([(1, "The art of war"), (2, "A party"), (3, "art")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Art"), (2, "ART "), (3, "war and peace")], "item_id long, text string")
+    found = sorted(map(tuple, d.leaked_items(docs, items).collect()))
+    assert found == [(1, 1, 0), (1, 2, 0), (3, 1, 0), (3, 2, 0)]

@@ -3,6 +3,7 @@
 import html
 import itertools
 import re
+import time
 
 import pytest
 from hypothesis import given
@@ -73,3 +74,23 @@ def test_cut_is_the_cheapest_labelling(costs, data):
 def test_empty_table_and_many_blocks(spark):
     assert h.page_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     assert h.main_text("<div>" + f"<p>{LONG}</p><p>x</p>" * 5000 + "</div>").count("x") >= 5000
+
+
+def test_ids_made_from_headings_and_formulas_stay():
+    article = (f"<h1>Title</h1><p><a href='/x'>By someone</a></p><h2 id='related-work'>Related work</h2><section id='social-impact'><p>{LONG}</p>"
+               f"</section><p>{LONG} Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> be.</p>")
+    text = h.main_text(f"<article>{article}</article><section id='comments'>{LONG}</section>")
+    assert text == f"Title\n\nBy someone\n\nRelated work\n\n{LONG}\n\n{LONG} Let x=2 be."
+    assert h.main_text(f"<div class='post'><h1>Short</h1><p><a href='/x'>A link of several words</a></p><p>{LONG}</p></div>") == f"Short\n\n{LONG}"
+
+
+def test_stray_end_tags_take_linear_time():
+    start = time.process_time()
+    assert h.main_text("<article>" + "<b>x " * 100_000 + "</i>" * 100_000 + "</article>").count("x") == 100_000
+    assert time.process_time() - start < 20
+
+
+def test_repeated_rows_and_other_columns(spark):
+    page = (1, None, f"<p>{LONG}</p>", "clash", 5)
+    rows = spark.createDataFrame([page, page], "page_id long, url string, html string, text string, n_chars int")
+    assert [tuple(r) for r in h.page_texts(rows).collect()] == [(1, None, LONG, len(LONG))] * 2

@@ -36,3 +36,8 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     assert language.language_report(docs).first().lang_pred == "und"
     assert language.language_report(docs.limit(0)).count() == 0
+
+
+def test_number_signs_are_no_letters():
+    assert not language.has_letter("\u00bd \u00b2 7 _ \u2460")
+    assert language.has_letter("\u00bd \u0436")

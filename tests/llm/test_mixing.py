@@ -63,3 +63,8 @@ def test_empty_table_and_texts_without_words(spark):
     assert mixing.with_mix(docs.limit(0)).count() == 0
     assert [(r.target, r.taken) for r in mixing.with_mix(docs).collect()] == [(0.0, 0), (0.0, 0)]
     assert mixing.mixed_corpus(docs).count() == 0
+
+
+def test_columns_of_the_input_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x", "one", 2, 3, 4)], "doc_id long, text string, source string, size string, source_size int, target int, taken int")
+    assert [tuple(r) for r in mixing.mixed_corpus(docs).collect()] == [(1, "a b c", "x", "one", 2, 3, 4, 1)]

@@ -63,6 +63,12 @@ def closest(item: str, text: str) -> int:
     return best
 
 
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether neither end of the passage cuts a word."""
+    return not (start and text[start - 1].isalnum() and text[start].isalnum()
+                or end < len(text) and text[end].isalnum() and text[end - 1].isalnum())
+
+
 def _finder(items: list[str], chars_per_edit: int):
     """A function from a text to the items in it, each with the distance of its closest appearance."""
     budgets = [edit_budget(i, chars_per_edit) for i in items]
@@ -86,9 +92,12 @@ def _finder(items: list[str], chars_per_edit: int):
                     continue
                 seen.add((number, start))
                 item, budget = items[number], budgets[number]
-                if text.startswith(item, max(start, 0)):
-                    found[number] = 0
-                    continue
+                if start >= 0 and text.startswith(item, start):
+                    if _stands_alone(text, start, start + len(item)):
+                        found[number] = 0
+                        continue
+                    if not budget:  # an item without edits is not found inside a longer word
+                        continue
                 distance = closest(item, text[max(start - budget, 0):start + len(item) + budget])
                 if distance <= budget:
                     found[number] = min(distance, found.get(number, distance))
@@ -99,16 +108,14 @@ def _finder(items: list[str], chars_per_edit: int):
 
 def _blocks(items: DataFrame, text_col: str) -> Iterator[list[str]]:
     """Distinct normalized items, in blocks of bounded size."""
-    block, size, seen = [], 0, set()
-    for (text,) in items.select(text_col).dropna().distinct().orderBy(text_col).toLocalIterator():
-        item = normalize(text)
-        if item and item not in seen:
-            seen.add(item)
-            block.append(item)
-            size += len(item)
+    block, size = [], 0
+    texts = items.select(_normalized(F.col(text_col)).alias("item")).filter("item <> ''").distinct().orderBy("item")
+    for (item,) in texts.toLocalIterator():
+        block.append(item)
+        size += len(item)
         if size >= BLOCK_CHARS:
             yield block
-            block, size, seen = [], 0, set()
+            block, size = [], 0
     if block:
         yield block
 

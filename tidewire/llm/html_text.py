@@ -18,7 +18,7 @@ from __future__ import annotations
 import html
 import re
 import sys
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,10 +31,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no
 
 # Elements that stay inside the block around them.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
-                   "span strike strong sub sup time tt u var wbr".split())
+                   "span strike strong sub sup time tt u var wbr "
+                   "math mfrac mi mn mo mover mroot mrow ms msqrt mstyle msub msubsup msup mtext munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of a page's text.
-SILENT = frozenset("script style title noscript template svg math iframe object canvas audio video textarea".split())
+SILENT = frozenset("annotation script style title noscript template svg iframe object canvas audio video textarea".split())
 CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
 
 # Costs, in tenths: positive speaks for content, negative for boilerplate.
@@ -54,13 +55,15 @@ STATES = re.compile(r"(?:^|-)(?:has|is|no|not|with|without|hide|category|cat|tag
 HEADER_HINTS = re.compile(r"(?<![a-z])(?:header|masthead)(?![a-z])")
 CONTENT_HINTS = re.compile(r"(?<![a-z])(?:article|content|post|entry|story|main|body|text)(?![a-z])")
 LONG_TEXT, SHORT_TEXT, HEADING, LINK_TEXT = 20, 2, 4, -40
+# More than the prices of all its neighbours together, so that they cannot take a title away.
+TITLE = 28
 LONG_WORDS = 15
 NEXT_PRICE, PARENT_PRICE = 5, 8
 
 _MARK = re.compile(r"<!--|<!|<\?|<(/?)([a-zA-Z][^\s/>]*)")
 _HEAD_END = re.compile(r"</head\b|<body\b", re.I)
 _REST_OF_TAG = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+""")
-_HINT_VALUES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_HINT_VALUES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 class Block(NamedTuple):
@@ -86,7 +89,11 @@ def _is_hinted(hints: re.Pattern, classes: list[str]) -> bool:
 
 def _element(name: str, attributes: str, parent: _Element, number: int) -> _Element:
     cost = ELEMENT_COSTS.get(name, 0)
-    hints = " ".join(a or b or c for a, b, c in _HINT_VALUES.findall(attributes)).lower() if "=" in attributes else ""
+    found = _HINT_VALUES.findall(attributes) if "=" in attributes else []
+    # Many sites make the ids of headings, and inside an article those of sections, from the heading's text.
+    own_words = name == "section" and parent.in_article or name[0] == "h" and name[1:].isdigit()
+    hints = " ".join(a or b or c for kind, a, b, c in found if not own_words or kind.lower() != "id" or HINTS.fullmatch(
+        (a or b or c).lower())).lower()
     classes = [] if name in ("html", "body") else [c for c in hints.replace("_", "-").split() if not STATES.search(c)]
     if not parent.in_article and name == "header":
         cost += PAGE_HEADER
@@ -105,6 +112,7 @@ def read_blocks(page: str) -> list[Block]:
     around: dict[int, int] = {}  # for each hinted element the next one around it
     overruled = {0}  # hinted elements that hold the page's article
     stack = [_Element("", 0, 0, False, 0)]
+    still_open: Counter[str] = Counter()
     parts: list[str] = []
     state = {"links": 0, "open_links": 0, "number": 0, "articles": 0}
 
@@ -114,7 +122,7 @@ def read_blocks(page: str) -> list[Block]:
         if text:
             holder = next(e for e in reversed(stack) if e.name not in INLINE)
             cost = LONG_TEXT if text.count(" ") + 1 >= LONG_WORDS else SHORT_TEXT
-            cost += HEADING if re.fullmatch("h[1-6]", holder.name) else 0
+            cost += TITLE if holder.name == "h1" else HEADING if re.fullmatch("h[2-6]", holder.name) else 0
             cost += LINK_TEXT * min(state["links"], len(text)) // len(text)
             outer = next((e for e in reversed(stack[:-1]) if e.name not in INLINE), stack[0])
             blocks.append(Block(text, stack[-1].cost + cost, stack[-1].cost, outer.number))
@@ -127,8 +135,11 @@ def read_blocks(page: str) -> list[Block]:
         state["links"] += len(text) * bool(state["open_links"])
 
     def close(name: str) -> None:
+        if not still_open[name]:  # a stray end tag, which long pages may have many of
+            return
         depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].name == name), 0)
         if depth:
+            still_open.subtract(e.name for e in stack[depth:])
             if any(e.name not in INLINE for e in stack[depth:]):
                 end_block()
             state["open_links"] -= sum(e.name == "a" for e in stack[depth:])
@@ -170,6 +181,7 @@ def read_blocks(page: str) -> list[Block]:
             if element.hinted == element.number:
                 around[element.number] = stack[-1].hinted
             stack.append(element)
+            still_open[name] += 1
             if name in ("article", "main"):
                 # What holds the main element or the first article is no boilerplate; later articles may be comments or teasers.
                 holder = element.hinted if name == "main" or not state["articles"] else 0

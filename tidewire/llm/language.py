@@ -8,7 +8,8 @@ weights at exactly zero. Last, one temperature is fitted to training documents
 held back from the regression, so that scores are probabilities.
 
 Null texts and texts without a letter are ``und`` with score 0. Rows with a
-null label or id are not learned from.
+null label or id are not learned from. Of equally likely languages the first by
+name is taken.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ PASSES = 3
 RATE, SMOOTH, L1, L2 = 0.5, 1.0, 0.02, 0.002
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
 _CHUNK = 1 << 20
 
 
@@ -64,6 +65,11 @@ def sequence_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     return used, total[used]
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; number signs such as fractions are none."""
+    return any(found[0].isalpha() for found in _WORD_CHARACTER.finditer(text))
+
+
 def _vector(text: str, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     used, counts = sequence_counts(text)
     values = (1 + np.log(counts)) * idf[used]
@@ -167,7 +173,7 @@ def with_language(df: DataFrame, model: LanguageModel, text_col: str = "text", o
         for texts in batches:
             rows = []
             for text in texts:
-                if not text or not labels or not _LETTER.search(text):
+                if not text or not labels or not has_letter(text):
                     rows.append((UNKNOWN, 0.0))
                     continue
                 used, values = _vector(text, idf)

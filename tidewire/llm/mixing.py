@@ -50,10 +50,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_epochs: int
                         F.least("limit", F.max("level").over(everything) * F.col("weight")).alias("target"))
 
 
-def with_mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+def _mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              weights: tuple[float, ...] = (1, 2, 3), max_epochs: int = 3, seed: int = 17) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``taken``, in words; input columns of these names are replaced."""
-    added = ("size", "source_size", "target", "taken")
+    """``size``, ``source_size``, ``target`` and ``taken`` of each row, in words, after the row itself as the struct ``row``."""
     source, key = df[source_col], F.xxhash64(F.lit(seed), df[id_col], df[text_col])
     rows = df.select(
         F.struct(*(df[f"`{c}`"] for c in df.columns)).alias("row"),
@@ -74,23 +73,31 @@ def with_mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
     taken = F.col("size") * passes + F.greatest(F.lit(0), F.least("size", rest))
     return (rows.join(placed, ["source_key", "range"])
             .withColumn("start", F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0)))
-            .select(*(F.col("row")[c].alias(c) for c in df.columns if c not in added),
-                    "size", "source_size", "target", taken.cast("bigint").alias("taken")))
+            .select("row", "size", "source_size", "target", taken.cast("bigint").alias("taken")))
+
+
+def with_mix(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """Add ``size``, ``source_size``, ``target`` and ``taken``, in words; input columns of these names are replaced."""
+    added = ("size", "source_size", "target", "taken")
+    mix = _mix(df, id_col, text_col, source_col, **options)
+    return mix.select(*(F.col("row")[c].alias(c) for c in df.columns if c not in added), *added)
 
 
 def mixed_corpus(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                  chars_col: str = "n_chars", **options) -> DataFrame:
     """The rows of the mix: each document once per pass that takes it, numbered by ``epoch`` from 1.
 
+    An input column named ``epoch`` is replaced; all others stay.
     Where a budget ends inside a document, its last copy ends at that word.
     Documents without words and those beyond the budget are not in the mix.
     """
-    mix = with_mix(df, id_col, text_col, source_col, **options).filter(F.col("taken") > 0)
-    whole, part = F.expr("taken div size"), F.expr("taken % size")
+    mix = _mix(df, id_col, text_col, source_col, **options).filter(F.col("taken") > 0)
+    whole, part, text = F.expr("taken div size"), F.expr("taken % size"), F.col("row")[text_col]
     copies = mix.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
     first_words = F.concat(F.lit(f"^(?:[{SPACE}]*+[^{SPACE}]++){{"), part.cast("string"), F.lit("}+"))
-    cut = F.call_function("regexp_extract", F.col(text_col), first_words, F.lit(0))
-    copies = copies.withColumn(text_col, F.when((part > 0) & (F.col("epoch") > whole), cut).otherwise(F.col(text_col)))
+    cut = F.call_function("regexp_extract", text, first_words, F.lit(0))
+    copies = copies.withColumn("text", F.when((part > 0) & (F.col("epoch") > whole), cut).otherwise(text))
+    changed = {text_col: F.col("text")}
     if chars_col in df.columns:
-        copies = copies.withColumn(chars_col, F.length(text_col).cast(df.schema[chars_col].dataType))
-    return copies.drop("size", "source_size", "target", "taken")
+        changed[chars_col] = F.length("text").cast(df.schema[chars_col].dataType)
+    return copies.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in df.columns if c != "epoch"), "epoch")

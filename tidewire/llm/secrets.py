@@ -48,6 +48,11 @@ ONE_CASE = r"(?<![A-Za-z0-9])(?:[a-z0-9]{20,}+|[A-Z0-9]{20,}+)(?![A-Za-z0-9])"
 # Capitals, small letters and digits that take turns more often than in words.
 DENSE_MIX = r"(?:[a-z]{1,5}+(?![a-z])|[A-Z]{1,5}+(?![A-Z])|[0-9]{1,5}+(?![0-9])){7}"
 
+# Series of one kind of character, a capital before small letters included. Random keys of all letters and digits
+# have more of them than names in code and paths do, for their length.
+SERIES = r"[A-Z]?[a-z]++|[A-Z]++|[0-9]++"
+SERIES_SHARE = 0.3
+
 # Candidates that are known not to be credentials: samples, alphabets, digit series and UUIDs.
 ALLOW_LIST = (
     r"(?i)example|sample|placeholder|xxxx",
@@ -120,11 +125,12 @@ def _is_random(found: Column, allow_list: tuple[str, ...]) -> Column:
 
     def is_random_mix(piece: Column) -> Column:
         bits = F.when(piece.rlike(DENSE_MIX), DENSE_BITS).when(piece.rlike("[0-9]"), TOKEN_BITS)
-        return (F.when(~(piece.rlike("[a-z]") & piece.rlike("[A-Z]")) | bits.isNull(), F.lit(False))
-                .otherwise(window_entropy(piece) >= bits))
+        plain = ~(piece.rlike("[a-z]") & piece.rlike("[A-Z]")) | (F.regexp_count(piece, F.lit(SERIES)) < SERIES_SHARE * F.length(piece))
+        return F.when(plain | bits.isNull(), F.lit(False)).otherwise(window_entropy(piece) >= bits)
 
     return F.exists(_unlisted(found, allow_list), lambda piece: F.exists(
-        F.regexp_extract_all(piece, F.lit(ONE_CASE), 0), is_random_run) | is_random_mix(piece))
+        F.regexp_extract_all(piece, F.lit(ONE_CASE), 0), is_random_run) | is_random_mix(piece)
+        | F.exists(F.when(piece.contains("/"), F.split(piece, "/")), is_random_mix))
 
 
 def _is_long_value(found: Column) -> Column:
