@@ -9,19 +9,22 @@ idempotent per micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewire.learn.labelling import Labeller
 from tidewire.plans.corpus import bias_rows, sentiment_rows
+from tidewire.plans.headlines import tone_of
 from tidewire.plans.models import fit_labeller, topic_rows
 from tidewire.session import run_dir
 from tidewire.sources.tables import read_table, stream_table
 from tidewire.streaming import operators as S
 from tidewire.streaming.runner import batch_folder_sink, index_sink, read_batches, run_to_end
-from tidewire.streaming.totals import current_totals, snapshot_totals
+from tidewire.streaming.totals import current_totals, since_snapshot, snapshot_totals, write_snapshot
 
 WORD_UPDATE = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
                             T.StructField("value", T.StringType())])
@@ -154,7 +157,12 @@ def build_index(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     parsed = S.parsed_results(stream_table(spark, tables_dir, "result_messages"))
     run_to_end(parsed, index_sink(f"{out}/index", f"{out}/quarantine", INDEXED.fieldNames()),
                f"{out}/checkpoint", "append")
-    return read_batches(spark, f"{out}/index", INDEXED).drop("batch_id")
+    return read_index(spark, out)[0].drop("batch_id")
+
+
+def read_index(spark: SparkSession, out: str) -> tuple[DataFrame, int]:
+    """What readers see of the index: its newest rewritten copy, if there is one, and the batches after it."""
+    return since_snapshot(spark, out, INDEXED, INDEXED.fieldNames(), "index")
 
 
 def index_result_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -170,16 +178,45 @@ def compact(index: DataFrame) -> DataFrame:
     return index.filter(F.col("word").isNull()).unionByName(latest)
 
 
+def rewrite_index(spark: SparkSession, out: str, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write a changed copy of the index for readers to start from, and read the index again.
+
+    The copy is listed, with the last batch that it covers, once it is whole. So a failed run
+    changes nothing, and messages indexed meanwhile are read from their own batches.
+    """
+    rows, through = read_index(spark, out)
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    newest = through if newest is None else newest
+    changed = change(rows.filter(F.col("batch_id") <= newest).drop("batch_id"))
+    write_snapshot(spark, out, changed, newest)
+    return read_index(spark, out)[0].drop("batch_id")
+
+
 def compact_result_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a compacted copy of the index to a new folder and read it.
+    """Bring the index up to date and remove superseded word counts from what its readers see.
 
-    The old folder stays as it is, so readers can go on with it until they
-    are pointed to the new one, and a failed run harms nothing. Messages
-    that are indexed meanwhile are in later batches of the old folder.
+    It can run again and again with the same ``out_dir``, also while messages are being indexed.
     """
     out = out_dir or run_dir(spark, "compact_result_index")
-    compact(build_index(spark, tables_dir, out)).write.parquet(f"{out}/compacted")
-    return spark.read.parquet(f"{out}/compacted")
+    build_index(spark, tables_dir, out)
+    return rewrite_index(spark, out, compact)
+
+
+def relabel(index: DataFrame, sentiment: Labeller | None = None, bias: Labeller | None = None, category: Labeller | None = None) -> DataFrame:
+    """New labels for all headings of the index from the given models; labels without a model stay."""
+    is_headline = F.col("word").isNull() & F.col("heading").isNotNull()
+    heading = F.coalesce("heading", F.lit(""))
+    changed = {name: F.array(model(heading)) for name, model in (("sentiment", sentiment), ("bias_rating", bias)) if model}
+    changed |= {"category": category(heading)} if category else {}
+    return index.withColumns({name: F.when(is_headline, new).otherwise(F.col(name)) for name, new in changed.items()})
+
+
+def relabel_result_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None, sentiment: Labeller = tone_of,
+                         bias: Labeller | None = None, category: Labeller | None = None) -> DataFrame:
+    """After a change of models, label all headlines of the index anew; word counts stay as they are."""
+    out = out_dir or run_dir(spark, "relabel_result_index")
+    build_index(spark, tables_dir, out)
+    return rewrite_index(spark, out, lambda index: relabel(index, sentiment, bias, category))
 
 
 def indexed_word_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
