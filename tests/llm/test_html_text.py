@@ -81,7 +81,7 @@ def test_ids_made_from_headings_and_formulas_stay():
                f"</section><p>{LONG} Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> be.</p>")
     text = h.main_text(f"<article>{article}</article><section id='comments'>{LONG}</section>")
     assert text == f"Title\n\nBy someone\n\nRelated work\n\n{LONG}\n\n{LONG} Let x=2 be."
-    assert h.main_text(f"<div class='post'><h1>Short</h1><p><a href='/x'>A link of several words</a></p><p>{LONG}</p></div>") == f"Short\n\n{LONG}"
+    assert h.main_text(f"<div class='post'><h1>Short</h1><p><a href='/x'>A link of several words</a></p><p>{LONG}</p></div>") == f"Short\n\nA link of several words\n\n{LONG}"
 
 
 def test_stray_end_tags_take_linear_time():
