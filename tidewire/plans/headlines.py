@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewire.functions.text import punctuated_entities, split_bucket, utf8_text
+from tidewire.functions.text import entities, entity_words, punctuated_entities, split_bucket, utf8_text
 from tidewire.learn.labelling import Labeller, attach_sentiment
 from tidewire.learn.tagger import SENTENCE_WORDS, WORD, fit_tagger, load_tagger, lower_case_words, save_tagger, tagged_words
+from tidewire.operators.bursts import word_bursts
 from tidewire.operators.entities import (
     Extractor,
     count_entity_words,
@@ -148,6 +149,17 @@ def headline_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
         "headline", F.col("first.source").alias("first_source"), F.col("first.ts").alias("first_seen"), "sources")
 
 
+def entity_word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of hours in which an entity word is named at twice its usual rate: what the news is suddenly about."""
+    records = read_table(spark, tables_dir, "wire_records").filter(F.col("value").isNotNull()).dropDuplicates(
+        ["topic", "kafka_partition", "kafka_offset"])
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("kafka_ts") / 3600) * 3600)
+    hours = decode_records(records, keep=("kafka_ts",)).select(hour.alias("hour"), "text")
+    totals = hours.groupBy("hour").agg(F.count(F.lit(1)).alias("records"))
+    words = hours.select("hour", F.explode(F.array_distinct(entity_words(entities("text")))).alias("word"))
+    return word_bursts(words.groupBy("word", "hour").agg(F.count(F.lit(1)).alias("named")), totals)
+
+
 def late_record_report(spark: SparkSession, tables_dir: str, offsets_per_block: int = 1_000_000) -> DataFrame:
     """Late records per source and band of lateness, to size watermarks.
 
