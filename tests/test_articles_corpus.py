@@ -19,6 +19,7 @@ CASES = [
     (A.valid_articles, A.VALID_ARTICLES_SQL),
     (A.article_rejection_counts, A.REJECTION_COUNTS_SQL),
     (A.preview_articles, A.PREVIEW_ARTICLES_SQL),
+    (A.headline_edits, A.HEADLINE_EDITS_SQL),
     (A.collect_news_headlines, A.COLLECT_NEWS_HEADLINES_SQL),
     (A.publish_reddit_headlines, A.PUBLISH_REDDIT_SQL),
     (A.publish_wire_records, A.PUBLISH_WIRE_RECORDS_SQL),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewire.operators.corpus import preview
@@ -14,6 +14,7 @@ from tidewire.operators.wire import (
     to_wire_records,
     with_source_host,
 )
+from tidewire.operators.versions import value_versions
 from tidewire.session import run_dir
 from tidewire.sources.tables import read_table
 
@@ -86,6 +87,15 @@ def publish_wire_records(spark: SparkSession, tables_dir: str, out_dir: str | No
     return records
 
 
+def headline_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of an article's title over successive polls, for articles whose title changed or was withdrawn."""
+    title = F.trim(F.regexp_replace("title", "[ \\t\\r\\n\\x{A0}]+", " "))
+    polls = articles(spark, tables_dir).filter("feed = 'newsapi' AND url IS NOT NULL AND title IS NOT NULL").withColumn("title", title)
+    versions = value_versions(polls, "url", "title", "fetched_at", "fetch_id")
+    edited = F.max("version").over(Window.partitionBy("url")) > 1
+    return versions.withColumn("edited", edited).filter("edited").drop("edited")
+
+
 _HOST_SQL = ("CASE WHEN url IS NULL THEN NULL "
              "WHEN regexp_extract(url, '^(?:https?://)?(?:www\\.)?([^/:]+)', 1) = '' THEN 'user' "
              "ELSE regexp_extract(url, '^(?:https?://)?(?:www\\.)?([^/:]+)', 1) END")
@@ -111,3 +121,16 @@ WHERE feed = 'reddit' AND title IS NOT NULL AND url IS NOT NULL"""
 
 PUBLISH_WIRE_RECORDS_SQL = f"""SELECT fetch_id, encode(coalesce({_HOST_SQL}, 'key')) AS key, encode(title) AS value
 FROM raw_articles WHERE title IS NOT NULL"""
+
+HEADLINE_EDITS_SQL = """WITH polls AS (
+  SELECT url, trim(regexp_replace(title, '[ \\t\\r\\n\\x{A0}]+', ' ', 'g')) AS title, fetched_at, fetch_id
+  FROM raw_articles WHERE feed = 'newsapi' AND url IS NOT NULL AND title IS NOT NULL
+),
+marked AS (
+  SELECT *, lag(title) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) IS DISTINCT FROM title AS changed FROM polls
+),
+numbered AS (
+  SELECT *, CAST(sum(changed::INT) OVER (PARTITION BY url ORDER BY fetched_at, fetch_id) AS INTEGER) AS version FROM marked
+)
+SELECT url, version, title, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, count(*) AS fetches
+FROM numbered GROUP BY url, version, title QUALIFY max(version) OVER (PARTITION BY url) > 1"""

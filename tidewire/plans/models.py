@@ -47,7 +47,7 @@ def fit_labeller(spark: SparkSession, tables_dir: str, rows) -> PipelineModel:
     return fit_text_classifier(_split(rows(spark, tables_dir)).filter(F.col("split") == "train"))
 
 
-def _train_and_evaluate(spark: SparkSession, rows: DataFrame, job: str, out_dir: str | None,
+def train_on(spark: SparkSession, rows: DataFrame, job: str, out_dir: str | None,
                         head: str = "logistic") -> Trained:
     """Fit on the training split, score the held-out split, write counts, report and model."""
     out = out_dir or run_dir(spark, job)
@@ -64,12 +64,12 @@ def _train_and_evaluate(spark: SparkSession, rows: DataFrame, job: str, out_dir:
 
 
 def train_bias(spark: SparkSession, tables_dir: str, out_dir: str | None = None, head: str = "logistic") -> Trained:
-    return _train_and_evaluate(spark, bias_rows(spark, tables_dir), "train_bias_classifier", out_dir, head=head)
+    return train_on(spark, bias_rows(spark, tables_dir), "train_bias_classifier", out_dir, head=head)
 
 
 def train_sentiment(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     head: str = "logistic") -> Trained:
-    return _train_and_evaluate(spark, sentiment_rows(spark, tables_dir), "train_sentiment_classifier", out_dir,
+    return train_on(spark, sentiment_rows(spark, tables_dir), "train_sentiment_classifier", out_dir,
                                head=head)
 
 
@@ -78,7 +78,7 @@ def train_category(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     out = out_dir or run_dir(spark, "train_category_classifier")
     rows = category_rows(spark, tables_dir)
     build_label_dictionary(rows.filter(F.col("split") == "train")).write.parquet(f"{out}/dictionary")
-    return _train_and_evaluate(spark, topic_rows(spark, tables_dir), "train_category_classifier", out, head=head)
+    return train_on(spark, topic_rows(spark, tables_dir), "train_category_classifier", out, head=head)
 
 
 def train_bias_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tidewire.operators.evaluate import (
     confusion_counts,
     first_label,
 )
+from tidewire.operators.intervals import metric_intervals
 from tidewire.operators.labels import build_label_dictionary
 from tidewire.operators.results import decode_results, headline_breakdown, latest_word_counts
 from tidewire.sources.tables import read_table
@@ -96,6 +97,11 @@ def holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classification_report(scored_rows(spark, tables_dir), "label", "prediction", by=("task",))
 
 
+def evaluation_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and macro F1 of each task with their 95% intervals: how far the measured quality can be trusted."""
+    return metric_intervals(scored_rows(spark, tables_dir), "label", "prediction", by="task")
+
+
 def top_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model output flattened to one label: from the label array and from the score array.
 
