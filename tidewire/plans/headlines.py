@@ -23,6 +23,7 @@ from tidewire.operators.entities import (
     extract_entities,
     rank_by_count,
 )
+from tidewire.operators.reworded import earlier_wordings
 from tidewire.operators.sketches import heavy_hitters
 from tidewire.operators.wire import (
     approx_distinct_headlines,
@@ -136,8 +137,8 @@ def feed_sentiment_by_model(spark: SparkSession, tables_dir: str, model: Labelle
     return attach_sentiment(wire, model).select("source", F.col("text").alias("heading"), "sentiment")
 
 
-def headline_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Headlines that several outlets carry: who was first, when, and how many carried them."""
+def carried_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every headline of an outlet: who was first, when, and how many sources carried it."""
     wire = decoded_wire(spark, tables_dir, keep=("kafka_ts",)).filter(
         ~F.col("text").contains("[Removed]") & ~F.col("source").isin("key", "user"))
     headline = F.trim(F.regexp_replace(F.lower("text"), "[ \\t\\r\\n\\x{A0}]+", " "))
@@ -145,8 +146,20 @@ def headline_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
              .groupBy("headline", "source").agg(F.min("kafka_ts").alias("ts")))
     first = F.min(F.struct("ts", "source"))
     spread = pairs.groupBy("headline").agg(first.alias("first"), F.count(F.lit(1)).alias("sources"))
-    return spread.filter("sources > 1").select(
-        "headline", F.col("first.source").alias("first_source"), F.col("first.ts").alias("first_seen"), "sources")
+    return spread.select("headline", F.col("first.source").alias("first_source"), F.col("first.ts").alias("first_seen"), "sources")
+
+
+def headline_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headlines that several outlets carry: who was first, when, and how many carried them."""
+    return carried_headlines(spark, tables_dir).filter("sources > 1")
+
+
+def reworded_headlines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Headlines that another outlet had earlier in slightly different words, to trace how a story spreads."""
+    out = out_dir or run_dir(spark, "reworded_headlines")
+    headlines = carried_headlines(spark, tables_dir).drop("sources")
+    found = earlier_wordings(headlines, "headline", "first_source", "first_seen", out)
+    return found.select("headline", "first_source", "first_seen", F.col("earlier_text").alias("earlier_headline"), "earlier_source", "similarity")
 
 
 def entity_word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
