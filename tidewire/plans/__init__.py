@@ -5,6 +5,7 @@
 - ``corpus``: the scraped corpus and training files (cleaning, CSV round trips, splits, label encoding).
 - ``pages``: stored rating-site pages (listing links, story fields, labelled article cards).
 - ``models``: training, evaluation and scoring of the sentiment, bias and topic classifiers.
+- ``training``: from stored pages to a saved bias model in one job.
 - ``vectors``: word vectors learned from the training texts, token lookup and pooling.
 - ``results``: the JSON result topic (decoding, dashboard reads) and hold-out evaluation.
 - ``streams``: Structured Streaming jobs and the batch analysis feed.

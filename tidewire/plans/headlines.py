@@ -209,14 +209,14 @@ def _duck_utf8(col: str) -> str:
 
 _ENTITY_RE = r"\p{Lu}[\p{L}\p{N}]*(?: \p{Lu}[\p{L}\p{N}]*)*"
 
-_DECODED_SQL = f"""
+DECODED_SQL = f"""
 decoded AS (
   SELECT kafka_partition, kafka_offset, kafka_ts, key, value,
          {_duck_utf8('key')} AS source, {_duck_utf8('value')} AS text
   FROM wire_records
 )"""
 
-_WORDS_SQL = f"""{_DECODED_SQL},
+_WORDS_SQL = f"""{DECODED_SQL},
 ents AS (
   SELECT source, unnest(list_distinct(regexp_extract_all(text, '{_ENTITY_RE}'))) AS ent
   FROM decoded WHERE text IS NOT NULL
@@ -226,9 +226,9 @@ words AS (
   FROM ents
 )"""
 
-DECODE_WIRE_RECORDS_SQL = f"WITH {_DECODED_SQL} SELECT kafka_partition, kafka_offset, source, text FROM decoded"
+DECODE_WIRE_RECORDS_SQL = f"WITH {DECODED_SQL} SELECT kafka_partition, kafka_offset, source, text FROM decoded"
 
-EXTRACT_ENTITIES_SQL = f"""WITH {_DECODED_SQL},
+EXTRACT_ENTITIES_SQL = f"""WITH {DECODED_SQL},
 m AS (SELECT kafka_partition, kafka_offset, regexp_extract_all(text, '{_ENTITY_RE}') AS found FROM decoded)
 SELECT kafka_partition, kafka_offset,
        CASE WHEN found IS NULL THEN NULL
@@ -250,18 +250,18 @@ WORD_COUNT_MESSAGES_SQL = f"""WITH {_WORDS_SQL},
 c AS (SELECT word, count(*) AS count FROM words WHERE word <> '' GROUP BY word)
 SELECT word, '{{"word":' || to_json(word) || ',"count":' || count || '}}' AS value FROM c"""
 
-FIRST_HEADLINES_SQL = f"""WITH {_DECODED_SQL}
+FIRST_HEADLINES_SQL = f"""WITH {DECODED_SQL}
 SELECT source, text,
        arg_min(kafka_partition, (kafka_ts, kafka_partition, kafka_offset)) AS kafka_partition,
        arg_min(kafka_offset, (kafka_ts, kafka_partition, kafka_offset)) AS kafka_offset
 FROM decoded WHERE text IS NOT NULL GROUP BY source, text"""
 
-DUPLICATE_HEADLINE_RATE_SQL = f"""WITH {_DECODED_SQL}
+DUPLICATE_HEADLINE_RATE_SQL = f"""WITH {DECODED_SQL}
 SELECT source, count(*) AS records, count(DISTINCT text) AS distinct_headlines,
        1.0 - count(DISTINCT text) / count(*) AS repeat_share
 FROM decoded WHERE value IS NOT NULL GROUP BY source"""
 
-TOP_SOURCES_SQL = f"""WITH {_DECODED_SQL},
+TOP_SOURCES_SQL = f"""WITH {DECODED_SQL},
 c AS (SELECT source, count(DISTINCT text) AS headlines
       FROM decoded WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY source)
 SELECT CAST(row_number() OVER (ORDER BY headlines DESC, source) AS INTEGER) AS rank, source, headlines
@@ -269,13 +269,13 @@ FROM c ORDER BY headlines DESC, source LIMIT 20"""
 
 WORD_COUNTS_BY_TAGGER_SQL = ENTITY_WORD_COUNTS_SQL.replace(r"[\p{L}\p{N}]*", r"[\p{L}\p{N}.&''-]*")
 
-FEED_SENTIMENT_BY_MODEL_SQL = f"""WITH {_DECODED_SQL},
+FEED_SENTIMENT_BY_MODEL_SQL = f"""WITH {DECODED_SQL},
 w AS (SELECT source, text, list_transform(regexp_extract_all(text, '[A-Za-z]+'), lambda x: lower(x)) AS words FROM decoded WHERE text IS NOT NULL),
 n AS (SELECT source, text, len(list_filter(words, lambda x: x IN ('approves', 'backs', 'boosts', 'expands', 'revives')))
              - len(list_filter(words, lambda x: x IN ('cuts', 'delays', 'halts', 'rejects', 'scraps'))) AS tone FROM w)
 SELECT source, text AS heading, [CASE WHEN tone > 0 THEN 'positive' WHEN tone < 0 THEN 'negative' ELSE 'neutral' END] AS sentiment FROM n"""
 
-HEADLINE_SPREAD_SQL = f"""WITH {_DECODED_SQL},
+HEADLINE_SPREAD_SQL = f"""WITH {DECODED_SQL},
 h AS (SELECT trim(regexp_replace(lower(text), '[ \\t\\r\\n\\x{{A0}}]+', ' ', 'g')) AS headline, lower(source) AS source, kafka_ts
       FROM decoded WHERE text NOT LIKE '%[Removed]%' AND source NOT IN ('key', 'user'))
 SELECT headline, arg_min(source, (kafka_ts, source)) AS first_source, min(kafka_ts) AS first_seen, count(DISTINCT source) AS sources

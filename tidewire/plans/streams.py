@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,13 @@ from pyspark.sql import types as T
 
 from tidewire.learn.labelling import Labeller
 from tidewire.plans.corpus import bias_rows, sentiment_rows
-from tidewire.plans.headlines import tone_of
+from tidewire.plans.headlines import DECODED_SQL, tone_of
 from tidewire.plans.models import fit_labeller, topic_rows
 from tidewire.session import run_dir
 from tidewire.sources.tables import read_table, stream_table
 from tidewire.streaming import operators as S
 from tidewire.streaming.runner import batch_folder_sink, index_sink, read_batches, run_to_end
+from tidewire.streaming.state import state_rows
 from tidewire.streaming.totals import current_totals, since_snapshot, snapshot_totals, write_snapshot
 
 WORD_UPDATE = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType()),
@@ -74,6 +76,21 @@ def compact_word_updates(spark: SparkSession, tables_dir: str, out_dir: str | No
     return current_totals(spark, out, WORD_UPDATE, ["word"], ["count"])
 
 
+def checkpointed_word_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current entity word counts as the count stream's checkpoint holds them, without a read of its updates."""
+    out = out_dir or run_dir(spark, "checkpointed_word_counts")
+    updates = S.entity_count_updates(stream_table(spark, tables_dir, "wire_records"))
+    run_to_end(updates, batch_folder_sink(f"{out}/updates"), f"{out}/checkpoint", "update")
+    return state_rows(spark, f"{out}/checkpoint").select("key.word", "value.count")
+
+
+def record_span(spark: SparkSession, tables_dir: str) -> str:
+    """The time between the first and the last stored record: a lateness limit under which each of them counts."""
+    seconds = read_table(spark, tables_dir, "wire_records").select(
+        F.max("kafka_ts").cast("double") - F.min("kafka_ts").cast("double")).first()[0]
+    return f"{int(seconds or 0) + 1} seconds"
+
+
 def entity_words_by_hour(spark: SparkSession, tables_dir: str, lateness: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """Entity word counts per hour of event time.
@@ -83,11 +100,7 @@ def entity_words_by_hour(spark: SparkSession, tables_dir: str, lateness: str | N
     taken, so that each of them counts in whatever order it is read.
     """
     out = out_dir or run_dir(spark, "entity_words_by_hour")
-    if lateness is None:
-        seconds = read_table(spark, tables_dir, "wire_records").select(
-            F.max("kafka_ts").cast("double") - F.min("kafka_ts").cast("double")).first()[0]
-        lateness = f"{int(seconds or 0) + 1} seconds"
-    updates = S.hourly_count_updates(stream_table(spark, tables_dir, "wire_records"), lateness)
+    updates = S.hourly_count_updates(stream_table(spark, tables_dir, "wire_records"), lateness or record_span(spark, tables_dir))
     run_to_end(updates, batch_folder_sink(f"{out}/updates"), f"{out}/checkpoint", "update")
     return current_totals(spark, out, HOURLY, ["hour", "word"], ["count"])
 
@@ -110,6 +123,21 @@ def stream_dedupe_within_horizon(spark: SparkSession, tables_dir: str, out_dir:
     return read_batches(spark, f"{out}/pairs", PAIR).drop("batch_id")
 
 
+def stream_headline_runs(spark: SparkSession, tables_dir: str, silence: timedelta = timedelta(hours=24),
+                         lateness: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Runs of repeats of each headline: after a ``silence`` it is news again.
+
+    ``lateness`` is as for ``entity_words_by_hour``. Finished runs come from the stream's
+    output, and those still open from its state.
+    """
+    out = out_dir or run_dir(spark, "stream_headline_runs")
+    runs = S.headline_runs(stream_table(spark, tables_dir, "wire_records"), silence, lateness or record_span(spark, tables_dir))
+    run_to_end(runs, batch_folder_sink(f"{out}/runs"), f"{out}/checkpoint", "append")
+    finished = read_batches(spark, f"{out}/runs", runs.schema).drop("batch_id")
+    still_open = state_rows(spark, f"{out}/checkpoint").select("value.*")
+    return S.run_report(finished.unionByName(still_open), silence)
+
+
 def stream_source_volume(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running records and distinct headlines per source host; the final totals."""
     out = out_dir or run_dir(spark, "stream_source_volume")
@@ -224,3 +252,14 @@ def indexed_word_counts(spark: SparkSession, tables_dir: str, out_dir: str | Non
     index = build_index(spark, tables_dir, out_dir or run_dir(spark, "indexed_word_counts"))
     return compact(index.select("kafka_ts", "kafka_partition", "kafka_offset", "word", "count").filter(
         F.col("word").isNotNull())).select("word", "count")
+
+
+HEADLINE_RUNS_SQL = f"""WITH {DECODED_SQL},
+once AS (SELECT DISTINCT kafka_partition, kafka_offset, kafka_ts, source, text FROM decoded WHERE text IS NOT NULL),
+marked AS (
+  SELECT *, coalesce(kafka_ts - lag(kafka_ts) OVER w >= INTERVAL 24 HOUR, true) AS starts
+  FROM once WINDOW w AS (PARTITION BY source, text ORDER BY kafka_ts)
+),
+numbered AS (SELECT *, sum(starts::INT) OVER (PARTITION BY source, text ORDER BY kafka_ts) AS run FROM marked)
+SELECT source, text, min(kafka_ts) AS first_seen, max(kafka_ts) AS last_seen, count(*) - 1 AS suppressed
+FROM numbered GROUP BY source, text, run"""

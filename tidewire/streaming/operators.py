@@ -8,6 +8,8 @@ partitioned by the grouping key, and is checkpointed with the offsets.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +66,30 @@ def dedupe_pairs_within(records: DataFrame, horizon: str, event_time: str = "kaf
     return decode_records(firsts, keep=("kafka_partition", "kafka_offset", "kafka_ts"))
 
 
+def _join_gap(silence: timedelta) -> timedelta:
+    """The longest gap inside a run. Session windows also join records that are exactly their gap apart."""
+    return silence - timedelta(microseconds=1)
+
+
+def headline_runs(records: DataFrame, silence: timedelta, lateness: str) -> DataFrame:
+    """Runs of each (source, headline) pair that ``silence`` or more separates, with their number of ``records``.
+
+    A run is emitted, and leaves the state, once the latest event time is past its end by more
+    than ``lateness``, so that no record can join it any more. Records that land twice count once.
+    """
+    once = (records.filter(F.col("value").isNotNull()).withWatermark("kafka_ts", lateness)
+            .dropDuplicatesWithinWatermark(["topic", "kafka_partition", "kafka_offset"]))
+    gap = f"{_join_gap(silence) // timedelta(microseconds=1)} microseconds"
+    return (decode_records(once, keep=("kafka_ts",)).groupBy(F.session_window("kafka_ts", gap), "source", "text")
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
+def run_report(runs: DataFrame, silence: timedelta) -> DataFrame:
+    """When each run began and ended, and how many repeats of its headline it held back."""
+    return runs.select("source", "text", F.col("session_window.start").alias("first_seen"),
+                       (F.col("session_window.end") - F.lit(_join_gap(silence))).alias("last_seen"), (F.col("count") - 1).alias("suppressed"))
+
+
 def source_volume(records: DataFrame) -> DataFrame:
     """Running records and distinct headlines per source.
 
