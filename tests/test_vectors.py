@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tidewire.learn.vectors import fit_word_vectors, neighbour_weights, pool_embeddings
 from tidewire.plans import vectors as P
@@ -76,3 +77,13 @@ def test_no_texts(spark):
     assert fit_word_vectors(empty).count() == 0
     texts = spark.createDataFrame([("a b",), ("",), (None,)], "text string")
     assert [r.vector for r in pool_embeddings(texts, fit_word_vectors(empty), vector_size=64).collect()] == [[0.0] * 64] * 3
+
+
+def test_pooling_shuffles_no_sums_of_vectors(spark):
+    vectors = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [3.0, 4.0])], "word string, vector array<float>")
+    texts = spark.createDataFrame([("a b",), ("a a b c",), ("",), (None,)] * 2, "text string")
+    pooled = pool_embeddings(texts, F.broadcast(vectors), vector_size=2)
+    plan = pooled._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert any("partial_sum" in line for line in plan)
+    assert not any("Exchange" in line and "partial_sum" in below for line, below in zip(plan, plan[1:], strict=False))
+    assert {r.text: r.vector for r in pooled.collect()} == {"a b": [2.0, 3.0], "a a b c": [1.25, 2.0], "": [0.0, 0.0], None: [0.0, 0.0]}

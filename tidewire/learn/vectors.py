@@ -138,7 +138,9 @@ def pool_embeddings(texts: DataFrame, vectors: DataFrame, text_col: str = "text"
 
     Texts equal in ``text_col`` and the ``keep`` columns give one row.
     """
-    rows = tokenize(texts.select(*keep, text_col).distinct(), text_col).withColumn("key", F.sha2(F.to_json(F.struct(*keep, text_col)), 256))
+    key = F.sha2(F.to_json(F.struct(*keep, text_col)), 256)
+    # All tokens of a text are in one partition before they meet the vectors, so no sums of vectors are shuffled.
+    rows = tokenize(texts.select(*keep, text_col).distinct().withColumn("key", key).repartition("key"), text_col)
     tokens = rows.select("key", F.explode("tokens").alias("word")).groupBy("key", "word").agg(F.count(F.lit(1)).alias("n"))
     sums = tokens.join(vectors, "word").groupBy("key").agg(*(F.sum(F.col("n") * F.col("vector")[k]).alias(f"v{k}") for k in range(vector_size)))
     total = F.array(*(F.coalesce(f"v{k}", F.lit(0.0)) for k in range(vector_size)))
