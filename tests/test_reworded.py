@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 import regex
 
-from tidewire.operators.reworded import earlier_wordings
+from tidewire.operators.reworded import earlier_wordings, sketches
 from tidewire.plans import headlines as H
 
 
@@ -58,3 +59,29 @@ def test_thousands_of_wordings_of_one_story(spark, tmp_path):
 def test_no_texts(spark, tmp_path):
     texts = spark.createDataFrame([], "t string, s string, at timestamp")
     assert earlier_wordings(texts, "t", "s", "at", str(tmp_path / "run")).count() == 0
+
+
+def test_sketches_tell_texts_apart_without_their_words():
+    random = np.random.default_rng(5)
+    words = random.integers(-(1 << 63), (1 << 63) - 1, 18)
+    texts = [random.choice(words, 12, replace=False) for _ in range(200)]  # made-up texts that share about 8 of 12 words
+    sketch = sketches(pd.Series(texts))
+    differ = np.array([len(np.setxor1d(texts[0], t)) for t in texts])
+    bits = np.array([int(np.bitwise_count(sketch[0].view(np.uint64) ^ s.view(np.uint64)).sum()) for s in sketch])
+    assert (bits <= differ).all()
+    allowed = 24 * 0.3 / 1.7
+    assert (bits > allowed).sum() > 0.8 * (differ > allowed).sum() > 0
+
+
+def test_long_texts_with_and_without_an_earlier_wording(spark, tmp_path):
+    # made-up texts of 300 words from a common vocabulary; each fifth one rewords the one before it
+    random, start = np.random.default_rng(6), datetime.datetime(2024, 5, 1)
+    rows = []
+    for k in range(60):
+        words = random.choice(400, 300, replace=False)
+        if k % 5 == 4:
+            words = [*map(int, rows[-1][0].replace("w", "").split()[:280]), *range(1000 + 20 * k, 1020 + 20 * k)]
+        rows.append((" ".join(f"w{w}" for w in words), f"s{k % 7}", start + datetime.timedelta(minutes=k)))
+    texts = spark.createDataFrame(rows, "t string, s string, at timestamp")
+    got = earlier_wordings(texts, "t", "s", "at", str(tmp_path / "run")).withColumnRenamed("earlier_text", "earlier").collect()
+    assert _check(got, rows) == 1
