@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from tidewire.learn.vectors import fit_word_vectors, neighbour_weights, pool_embeddings
+from tidewire.learn.vectors import embed_tokens, fit_word_vectors, neighbour_weights, pool_embeddings
 from tidewire.plans import vectors as P
 
 
@@ -87,3 +89,21 @@ def test_pooling_shuffles_no_sums_of_vectors(spark):
     assert any("partial_sum" in line for line in plan)
     assert not any("Exchange" in line and "partial_sum" in below for line, below in zip(plan, plan[1:], strict=False))
     assert {r.text: r.vector for r in pooled.collect()} == {"a b": [2.0, 3.0], "a a b c": [1.25, 2.0], "": [0.0, 0.0], None: [0.0, 0.0]}
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"], ids=["broadcast", "shuffle"])
+def test_files_hold_a_text_once(spark, tmp_path, limit):
+    random = np.random.default_rng(5)
+    texts = [" ".join(random.bytes(750).hex() for _ in range(20)) for _ in range(100)]  # made-up long words
+    spark.createDataFrame([(texts[0].split()[0], [1.0, 2.0])], "word string, vector array<float>").write.parquet(str(tmp_path / "vectors"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        rows = embed_tokens(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), spark.read.parquet(str(tmp_path / "vectors")))
+        rows.write.parquet(str(tmp_path / "tokens"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "tokens").glob("*.parquet")]
+    groups = [m.row_group(g) for m in files for g in range(m.num_row_groups)]
+    assert sum(g.column(0).total_compressed_size for g in groups) < 1.5 * sum(map(len, texts))
+    found = [(r.text, r.position, r.token) for r in spark.read.parquet(str(tmp_path / "tokens")).collect()]
+    assert sorted(found) == sorted((t, k, w) for t in texts for k, w in enumerate(t.split()))

@@ -30,6 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need no
 WINDOW = 5
 # Vectors beyond the wanted ones, which make the leading ones more exact, and rounds of multiplication.
 SPARE, ROUNDS = 8, 2
+# Bytes of text in a partition of embedded tokens: half of what a Parquet dictionary holds by default.
+PARTITION_TEXT = 1 << 19
 
 
 def tokenize(df: DataFrame, text_col: str = "text", out_col: str = "tokens", max_tokens: int | None = None) -> DataFrame:
@@ -124,12 +126,18 @@ def embed_tokens(texts: DataFrame, vectors: DataFrame, text_col: str = "text",
                  keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per token of each text with its vector; tokens outside the vocabulary get null.
 
-    Spark broadcasts the vectors if they are below the session's size limit, and else splits the
-    partitions of hot tokens.
+    Every row has its whole text, but tokens meet their vectors without it, by broadcast if the vectors
+    are below the session's size limit. A partition gets no more texts than fit in a Parquet dictionary,
+    so that files hold a text once and not with each token.
     """
-    tokens = tokenize(texts, text_col).select(*keep, text_col, F.posexplode("tokens").alias("position", "token"))
-    lookup = vectors.withColumnRenamed("word", "token")
-    return tokens.join(lookup, "token", "left").select(*keep, text_col, "position", "token", "vector")
+    shared_dir(texts.sparkSession)
+    numbered = texts.select(*keep, text_col, F.monotonically_increasing_id().alias("_row")).checkpoint()
+    size = numbered.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    rows = numbered.repartition(size // PARTITION_TEXT + 1, "_row")
+    tokens = tokenize(rows, text_col).select("_row", F.posexplode("tokens").alias("position", "token"))
+    found = tokens.join(vectors.withColumnRenamed("word", "token"), "token", "left")
+    # A broadcast of the texts would leave the tokens of a text in many partitions.
+    return found.join(rows.hint("merge"), "_row").select(*keep, text_col, "position", "token", "vector")
 
 
 def pool_embeddings(texts: DataFrame, vectors: DataFrame, text_col: str = "text", keep: tuple[str, ...] = (),
